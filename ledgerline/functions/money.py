@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,31 +25,35 @@ US_AS_EU_ALIAS = "DLZ-US"
 US_AS_EU_WAREHOUSE_MARKERS = ("HY-DLZ-DE", "德国")
 
 
+def _cny_rate() -> Decimal:
+    """1 / 7.3 rounded to 8 places first, as the rate table stores it."""
+    return (Decimal(1) / Decimal(CNY_PER_EUR)).quantize(Decimal("0.00000001"), rounding=ROUND_HALF_UP)
+
+
+def fixed_rates() -> dict[str, Decimal]:
+    """The fixed rate to EUR per ISO currency, at 8 places."""
+    out = {"EUR": Decimal("1"), "CNY": _cny_rate()}
+    out.update({k: Decimal(v) for k, v in FIXED_TO_EUR.items()})
+    return out
+
+
 def normalize_currency(c: Column | str) -> Column:
     """Trimmed, upper-cased currency code with aliases resolved."""
     t = F.upper(F.nullif(utrim(col_(c)), F.lit("")))
-    out = t
-    for alias, iso in CURRENCY_ALIASES.items():
-        out = F.when(t == alias, F.lit(iso)).otherwise(out)
-    return out
+    aliases = F.create_map(*[x for k, v in CURRENCY_ALIASES.items() for x in (F.lit(k), F.lit(v))])
+    return F.coalesce(F.try_element_at(aliases, t), t)
 
 
 def fixed_rate_table(spark: SparkSession) -> DataFrame:
-    """The fixed rate to EUR per currency, at 8 places (CNY is 1 / 7.3 rounded first)."""
-    rows = [("EUR", "1"), ("CNY", None)] + [(k, v) for k, v in FIXED_TO_EUR.items()]
-    df = spark.createDataFrame(rows, "currency string, rate_text string")
-    cny = F.round(F.lit(1).cast("decimal(38,18)") / money(CNY_PER_EUR), 8)
-    return df.select("currency", F.when(F.col("currency") == "CNY", cny)
-                     .otherwise(F.col("rate_text").cast("decimal(18,8)")).cast("decimal(18,8)").alias("rate"))
+    """The fixed rates as a small table (currency, rate decimal(18,8))."""
+    return spark.createDataFrame([(k, v) for k, v in fixed_rates().items()], "currency string, rate decimal(18,8)")
 
 
 def fixed_rate(currency: Column) -> Column:
-    """The same fixed rate as an expression, for a normalised currency code."""
-    cny = F.round(F.lit(1).cast("decimal(38,18)") / money(CNY_PER_EUR), 8)
-    out = F.when(currency == "EUR", F.lit(1)).when(currency == "CNY", cny)
-    for k, v in FIXED_TO_EUR.items():
-        out = out.when(currency == k, money(v))
-    return out.cast("decimal(18,8)")
+    """The fixed rate of a normalised currency code as a map lookup; NULL when unknown."""
+    rates = F.create_map(*[x for k, v in fixed_rates().items()
+                           for x in (F.lit(k), F.lit(v).cast("decimal(18,8)"))])
+    return F.try_element_at(rates, currency).cast("decimal(18,8)")
 
 
 def to_eur_fixed(amount: Column, rate: Column) -> Column:

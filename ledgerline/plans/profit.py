@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import CNY_PER_EUR, cost_market, settlement_fee_eur
 from ledgerline.functions.numbers import div_round, money, parse_rate
 from ledgerline.functions.skus import extract_resale_skus, profit_sku_key, settlement_order_key, tariff_key
+from ledgerline.functions.sqltext import sql_clean, sql_trim
 from ledgerline.functions.text import col_, utrim
 from ledgerline.operators.broadcast import broadcast_if_small
 from ledgerline.operators.topone import keep_one_per_key
@@ -389,3 +390,46 @@ def order_sku_profit_from_tables(spark: SparkSession, root: str) -> DataFrame:
     items = read_table(spark, root, "marketplace_orders")
     return order_sku_profit(stored, _shops(spark, root), items, tariff_rates_from_tables(spark, root),
                             settlement_table(spark, root))
+
+
+_SITE = f"upper({sql_trim('platform_site')})"
+
+# The cost market of every shipment line, as reference SQL over the raw table.
+CLASSIFY_MARKET_SQL = f"""
+SELECT row_id,
+       CASE WHEN {_SITE} = 'US' THEN
+                 CASE WHEN coalesce({sql_trim('shop_alias')} = 'DLZ-US', false)
+                        OR coalesce(contains(warehouse_name, 'HY-DLZ-DE'), false)
+                        OR coalesce(contains(warehouse_name, '德国'), false)
+                      THEN 'EU' ELSE 'US' END
+            WHEN {_SITE} IN ('UK', 'GB') THEN 'UK'
+            WHEN {_SITE} IN ('CA', 'JP', 'AU') THEN {_SITE}
+            ELSE 'EU' END AS market
+FROM shipment_lines
+"""
+
+# Per-SKU tariff rates: the last sheet row of each cleaned key.
+TARIFF_RATES_SQL = f"""
+WITH k AS (
+  SELECT nullif(regexp_replace({sql_trim('product_sku')}, '(?i)-NW\\z', ''), '') AS product_sku, sheet_row,
+         {", ".join(TARIFF_RATE_COLUMNS)}
+  FROM sku_master)
+SELECT product_sku, {", ".join(TARIFF_RATE_COLUMNS)}
+FROM k WHERE product_sku IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_sku ORDER BY sheet_row DESC) = 1
+"""
+
+# Shipment lines dropped when any disabled shop shares their case- and accent-insensitive key.
+EXCLUDE_DISABLED_SHOPS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT lower(strip_accents({sql_trim('platform')})) AS p,
+         lower(strip_accents(coalesce({sql_trim('platform_site')}, ''))) AS s,
+         lower(strip_accents(coalesce({sql_trim('shop_name_en')}, ''))) AS n
+  FROM shops WHERE shop_status = 0 AND platform IS NOT NULL)
+SELECT l.row_id FROM shipment_lines l
+WHERE NOT EXISTS (
+  SELECT 1 FROM d
+  WHERE d.p = lower(strip_accents({sql_trim('l.platform')}))
+    AND d.s = lower(strip_accents(coalesce({sql_trim('l.platform_site')}, '')))
+    AND d.n = lower(strip_accents(coalesce({sql_trim('l.shop_name_en')}, ''))))
+"""

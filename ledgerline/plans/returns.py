@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fingerprint import fingerprint, hash_text
 from ledgerline.functions.skus import return_product_sku, tariff_key
+from ledgerline.functions.sqltext import sql_clean
 from ledgerline.functions.text import clean_text, combine_text, labelled, not_blank, split_warehouse_label, utrim
 from ledgerline.functions.times import parse_timestamp_text
 from ledgerline.operators.broadcast import broadcast_if_small
@@ -335,3 +336,12 @@ INGEST_RETURN_COLUMNS = ["line_hash", "row_id", "return_doc_no", "orig_order_no"
 def ingest_returns_from_tables(spark: SparkSession, root: str) -> DataFrame:
     shops = read_table(spark, root, "shops")
     return ingest_returns(enriched_returns(spark, root), shops).select(*INGEST_RETURN_COLUMNS)
+
+
+# Product SKU after the relisting prefix and the tariff key without -NW.
+STRIP_SKU_AFFIXES_SQL = f"""
+SELECT row_id,
+       CASE WHEN starts_with({sql_clean('sku')}, '900008-') THEN substring({sql_clean('sku')}, 8) END AS product_sku,
+       nullif(regexp_replace({sql_clean('sku')}, '(?i)-NW\\z', ''), '') AS tariff_key
+FROM return_lines
+"""

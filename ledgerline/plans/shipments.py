@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.fingerprint import fingerprint, hash_text
 from ledgerline.functions.numbers import parse_rate
 from ledgerline.functions.skus import canonical_listing_sku, RESALE_PREFIX
+from ledgerline.functions.sqltext import sql_clean, sql_trim
 from ledgerline.functions.text import clean_text, normalize_id_list, not_blank
 from ledgerline.functions.times import report_period
 from ledgerline.operators.merge import merge_insert_new, merge_upsert
@@ -409,3 +410,59 @@ def upgrade_legacy_mappings(old: DataFrame) -> DataFrame:
             "partner_name"),
         F.lit("").alias("shop_hash"), F.col("platform_sku").alias("seller_sku"), F.lit("").alias("warehouse_sku"),
         F.lit("single").alias("mapping_type"), F.col("product_sku"), F.lit(1).alias("is_active"))
+
+
+def _sql_item_ids(expr: str) -> str:
+    t = f"nullif(substring({sql_trim(expr)}, 1, 128), '')"
+    parts = (f"list_filter(list_transform(string_split_regex({t}, '[,，]'), lambda x: {sql_trim('x')}), "
+             f"lambda x: x <> '')")
+    return (f"CASE WHEN regexp_matches({t}, '[,，]') "
+            f"THEN nullif(substring(array_to_string(list_sort({parts}), ','), 1, 128), '') ELSE {t} END")
+
+
+_CLEAN = {f: (sql_clean(f, TEXT_WIDTHS[f]) if f in TEXT_WIDTHS else
+              (sql_clean(f, 128) if f == "ref_no" else _sql_item_ids(f))) for f in HASH_FIELDS}
+_JSON_ARGS = ", ".join(f"'{f}', {_CLEAN[f]}" for f in sorted(HASH_FIELDS))
+
+# The content fingerprint of every shipment row, via DuckDB's own JSON writer and SHA-256.
+FINGERPRINT_SHIPMENTS_SQL = f"""
+SELECT row_id, sha256(json_object({_JSON_ARGS})::VARCHAR) AS line_hash FROM shipment_lines
+"""
+
+# The shipment table: the last valid row per fingerprint in source order.
+INGEST_SHIPMENTS_SQL = f"""
+WITH v AS (
+  SELECT *, sha256(json_object({_JSON_ARGS})::VARCHAR) AS line_hash FROM shipment_lines
+  WHERE {sql_clean('order_no', 128)} IS NOT NULL AND {sql_clean('warehouse_sku', 128)} IS NOT NULL)
+SELECT line_hash, row_id, import_batch, {sql_clean('order_no', 128)} AS order_no,
+       coalesce({sql_clean('ref_no', 128)}, '') AS ref_no, {sql_clean('platform', 64)} AS platform,
+       {sql_clean('platform_site', 64)} AS platform_site, {sql_clean('shop_name_en', 128)} AS shop_name_en,
+       {sql_clean('warehouse_sku', 128)} AS warehouse_sku, {sql_clean('platform_sku', 255)} AS platform_sku,
+       {_sql_item_ids('item_id')} AS item_id, {sql_clean('order_type', 64)} AS order_type,
+       warehouse_sku_qty, order_total_base,
+       CASE WHEN coalesce(contains(warehouse_name, '分销'), false) THEN 1 ELSE 0 END AS distribution_lev
+FROM v
+QUALIFY row_number() OVER (PARTITION BY line_hash ORDER BY import_batch DESC, file_name DESC, row_no DESC,
+                                                          row_id DESC) = 1
+"""
+
+# Item id lists in canonical order.
+NORMALIZE_ITEM_IDS_SQL = f"SELECT row_id, {_sql_item_ids('item_id')} AS item_id_norm FROM shipment_lines"
+
+# The distribution flag of every shipment row.
+FLAG_DISTRIBUTION_SQL = """
+SELECT row_id, CASE WHEN coalesce(contains(warehouse_name, '分销'), false) THEN 1 ELSE 0 END AS distribution_lev
+FROM shipment_lines
+"""
+
+# Shipment rows that get a profit row.
+FILTER_PROFIT_ELIGIBLE_SQL = f"""
+SELECT row_id, {sql_clean('order_type', 64)} AS order_type FROM shipment_lines
+WHERE coalesce({sql_clean('order_type', 64)} = '重发订单', false) OR coalesce(order_total_base, 0) > 0
+"""
+
+# Trimmed and cut shipment text.
+CLEAN_SHIPMENT_TEXT_SQL = "SELECT row_id, " + ", ".join(
+    f"{sql_clean(c, TEXT_WIDTHS[c])} AS {c}" for c in ("platform", "platform_site", "shop_name_en", "order_no",
+                                                       "warehouse_sku", "warehouse_name", "platform_sku",
+                                                       "product_name", "cs_remark")) + " FROM shipment_lines"

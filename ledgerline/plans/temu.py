@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import fixed_rate, normalize_currency, to_eur_fixed
 from ledgerline.functions.text import clean_text, not_blank, utrim
-from ledgerline.operators.merge import differs, merge_upsert, preview_changes
+from ledgerline.operators.merge import differs, merge_upsert
 from ledgerline.operators.topone import keep_one_per_key
 from ledgerline.plans.shipments import RESEND, SALE, SOURCE_ORDER, TEMU, shipment_table
 from ledgerline.sources.tables import read_table
@@ -83,30 +83,33 @@ def reprice(lines: DataFrame, items: DataFrame) -> DataFrame:
 
     Lines without an item, or whose item currency has no fixed rate, keep all
     values. Adds ``changed`` (NULL equals 0 for amounts and '' for text),
-    ``match_kind`` and ``has_rate``.
+    ``match_kind``, ``has_rate`` and the previous values as ``_old_*``. Each
+    stage is its own projection so shared expressions are computed once.
     """
     for c in ("unit_price_base", "platform_shipping_base"):
         if c not in lines.columns:
             lines = lines.withColumn(c, F.lit(None).cast("decimal(18,6)"))
     m = match_items(lines, items)
-    cur = utrim(F.col("item.currency"))
-    rate = fixed_rate(normalize_currency(cur))
-    apply_ = F.col("item").isNotNull() & rate.isNotNull()
-    new = {"pay_currency": cur, "fx_rate_to_base": rate}
-    for pay, item_col in PAY_FROM_ITEM:
-        new[pay] = F.col("item." + item_col).cast("decimal(18,6)")
+    m = m.select("*", utrim(F.col("item.currency")).alias("_cur"))
+    m = m.select("*", fixed_rate(normalize_currency("_cur")).alias("_rate"))
+    m = m.select("*", (F.col("item").isNotNull() & F.col("_rate").isNotNull()).alias("_apply"),
+                 F.col("_rate").isNotNull().alias("has_rate"),
+                 *[F.col("item." + item_col).cast("decimal(18,6)").alias("_pay_" + pay)
+                   for pay, item_col in PAY_FROM_ITEM])
+    new = {"pay_currency": F.col("_cur"), "fx_rate_to_base": F.col("_rate")}
+    for pay, _ in PAY_FROM_ITEM:
+        new[pay] = F.col("_pay_" + pay)
     for pay, base in PAY_TO_BASE:
-        new[base] = to_eur_fixed(new[pay], rate)
-    out = m.select("*", F.col("item").isNotNull().alias("_matched"), rate.isNotNull().alias("has_rate"),
-                   *[F.when(apply_, new[c]).otherwise(F.col(c)).alias("_new_" + c) for c in REPRICE_COLUMNS])
+        new[base] = to_eur_fixed(F.col("_pay_" + pay), F.col("_rate"))
+    staged = m.select(*[c for c in m.columns if c not in REPRICE_COLUMNS],
+                      *[F.col(c).alias("_old_" + c) for c in REPRICE_COLUMNS],
+                      *[F.when(F.col("_apply"), new[c]).otherwise(F.col(c)).alias(c) for c in REPRICE_COLUMNS])
     changed = F.lit(False)
     for c in REPRICE_COLUMNS:
         kind = "text" if c == "pay_currency" else "amount"
-        changed = changed | F.coalesce(differs(F.col(c), F.col("_new_" + c), kind), F.lit(False))
-    out = out.withColumn("changed", changed)
-    for c in REPRICE_COLUMNS:
-        out = out.withColumn("_old_" + c, F.col(c)).withColumn(c, F.col("_new_" + c)).drop("_new_" + c)
-    return out
+        changed = changed | F.coalesce(differs(F.col("_old_" + c), F.col(c), kind), F.lit(False))
+    out = staged.select("*", changed.alias("changed"))
+    return out.drop("_cur", "_rate", "_apply", *["_pay_" + p for p, _ in PAY_FROM_ITEM])
 
 
 def reprice_temu_shipments_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -146,15 +149,21 @@ def audit_unmatched_orders_from_tables(spark: SparkSession, root: str) -> DataFr
 
 
 def preview_reprice_changes(repriced: DataFrame) -> DataFrame:
-    """Cells the repricing would change, old and new values as text; nothing is written."""
-    before = repriced.select("line_hash", *[F.col("_old_" + c).alias(c) for c in REPRICE_COLUMNS])
-    after = repriced.select("line_hash", *REPRICE_COLUMNS)
-
-    def as_text(df: DataFrame) -> DataFrame:
-        return df.select("line_hash", *[
-            F.col(c).cast("decimal(18,8)" if c == "fx_rate_to_base" else "decimal(18,6)").cast("string").alias(c)
-            if c != "pay_currency" else F.col(c) for c in REPRICE_COLUMNS])
-    return preview_changes(as_text(before), as_text(after), "line_hash", REPRICE_COLUMNS)
+    """Cells the repricing would change, old and new values as text; nothing is written.
+
+    Each repriced row carries both its old and new values, so the cells are
+    unpivoted from that one row without joining the step back to its input.
+    """
+    def text(c: str, prefix: str) -> Column:
+        v = F.col(prefix + c)
+        if c == "pay_currency":
+            return v.cast("string")
+        return v.cast("decimal(18,8)" if c == "fx_rate_to_base" else "decimal(18,6)").cast("string")
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), text(c, "_old_").alias("old_value"), text(c, "").alias("new_value"))
+        for c in REPRICE_COLUMNS])
+    return (repriced.select("line_hash", F.inline(cells))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
 def preview_reprice_changes_from_tables(spark: SparkSession, root: str) -> DataFrame:
