@@ -10,7 +10,7 @@ character escapes, which the JSON writer emits in upper case.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import col_, utrim
@@ -39,8 +39,27 @@ def hash_timestamp(c: Column | str) -> Column:
 
 def fingerprint(fields: dict[str, Column]) -> Column:
     """SHA-256 of the sorted compact JSON of already-normalised fields."""
+    return _digest(_json(fields))
+
+
+def _json(fields: dict[str, Column]) -> Column:
     names = sorted(fields)
-    js = F.to_json(F.struct(*[fields[n].alias(n) for n in names]), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*[fields[n].alias(n) for n in names]), {"ignoreNullFields": "false"})
+
+
+def _digest(js: Column) -> Column:
+    fixed = js
     for letter in "ABCDEF":
-        js = F.regexp_replace(js, _UPPER_ESCAPE.replace("[A-F]", letter), "$1" + letter.lower())
-    return F.sha2(js, 256)
+        fixed = F.regexp_replace(fixed, _UPPER_ESCAPE.replace("[A-F]", letter), "$1" + letter.lower())
+    return F.sha2(F.when(js.contains("\\u00"), fixed).otherwise(js), 256)
+
+
+def add_fingerprint(df: DataFrame, name: str, fields: dict[str, Column]) -> DataFrame:
+    """``df`` with a fingerprint column.
+
+    The JSON text is its own projection, referenced three times by the next
+    one, so the optimizer keeps it computed once per row instead of inlining
+    it into every reference.
+    """
+    tmp = "_fingerprint_json"
+    return df.withColumn(tmp, _json(fields)).withColumn(name, _digest(F.col(tmp))).drop(tmp)

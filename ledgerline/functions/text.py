@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that count as white space when trimming: the characters Python's
-# ``str.isspace`` accepts (ASCII controls TAB..CR and FS..US, space, NEL, NBSP,
-# OGHAM SPACE MARK, EN QUAD..HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW
-# NBSP, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE). Written so that both the
-# Java and the RE2 regex engines read it.
+# Characters that count as white space when trimming: exactly the characters
+# Python's ``str.isspace`` accepts (TAB..CR, FS..US, space, NEL, NBSP, OGHAM
+# SPACE MARK, EN QUAD..HAIR SPACE, LINE and PARAGRAPH SEPARATOR, NARROW NBSP,
+# MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE).
+WS_CODE_POINTS = (list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+                  + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WS_CHARS = "".join(chr(c) for c in WS_CODE_POINTS)
+# The same set as a regex class that both the Java and the RE2 engines read.
 WS_CLASS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
-TRIM_PATTERN = rf"^{WS_CLASS}+|{WS_CLASS}+\z"
 
 
 def col_(c: Column | str) -> Column:
@@ -25,8 +27,8 @@ def col_(c: Column | str) -> Column:
 
 
 def utrim(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(col_(c), TRIM_PATTERN, "")
+    """Strip leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.btrim(col_(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: Column | str, width: int | None = None, empty_as: str | None = None) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fingerprint import fingerprint, hash_text
+from ledgerline.functions.fingerprint import add_fingerprint, hash_text
 from ledgerline.functions.skus import return_product_sku, tariff_key
 from ledgerline.functions.sqltext import sql_clean
 from ledgerline.functions.text import clean_text, combine_text, labelled, not_blank, split_warehouse_label, utrim
@@ -143,7 +143,7 @@ def valid_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_shipment_rows(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "shipment_lines", SHIPMENT_MATCH_COLUMNS)
+    raw = read_table(spark, root, "shipment_lines", SHIPMENT_MATCH_COLUMNS, spread=True)
     clean = conform_shipments(raw)
     return clean.where(is_valid_shipment(clean))
 
@@ -311,8 +311,8 @@ def pending_returns_worklist_from_tables(spark: SparkSession, root: str, limit:
     return pending_returns_worklist(enriched_returns(spark, root), limit)
 
 
-def return_line_hash() -> Column:
-    return fingerprint({f: hash_text(F.col(f)) for f in HASH_FIELDS})
+def with_return_hash(rows: DataFrame) -> DataFrame:
+    return add_fingerprint(rows, "line_hash", {f: hash_text(F.col(f)) for f in HASH_FIELDS})
 
 
 def ingest_returns(enriched: DataFrame, shops: DataFrame, target: DataFrame | None = None) -> DataFrame:
@@ -321,7 +321,7 @@ def ingest_returns(enriched: DataFrame, shops: DataFrame, target: DataFrame | No
     Stored rows locked by a manual repair (check_lock = 1) keep platform,
     shop name, alias and site on re-import.
     """
-    rows = enriched.withColumn("line_hash", return_line_hash()).withColumn("check_lock", F.lit(0))
+    rows = with_return_hash(enriched).withColumn("check_lock", F.lit(0))
     rows = fill_return_market(rows, shops)
     locked = ["platform", "shop_name_en", "shop_alias", "platform_site", "check_lock"]
     return merge_upsert(target, rows, ["line_hash"], order=list(RETURN_SOURCE_ORDER),

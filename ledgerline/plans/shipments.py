@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.fingerprint import fingerprint, hash_text
+from ledgerline.functions.fingerprint import add_fingerprint, fingerprint, hash_text
 from ledgerline.functions.numbers import parse_rate
 from ledgerline.functions.skus import canonical_listing_sku, RESALE_PREFIX
 from ledgerline.functions.sqltext import sql_clean, sql_trim
@@ -69,6 +69,11 @@ def shipment_line_hash(clean: DataFrame) -> Column:
     return fingerprint({f: hash_text(F.col(f)) for f in HASH_FIELDS})
 
 
+def with_line_hash(clean: DataFrame) -> DataFrame:
+    """Conformed shipment rows with their ``line_hash``."""
+    return add_fingerprint(clean, "line_hash", {f: hash_text(F.col(f)) for f in HASH_FIELDS})
+
+
 def is_valid_shipment(clean: DataFrame) -> Column:
     return F.col("order_no").isNotNull() & F.col("warehouse_sku").isNotNull()
 
@@ -88,7 +93,7 @@ def reject_reason_shipment() -> Column:
 def split_shipments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with line_hash and distribution_lev, rejected rows with a reason)."""
     clean = conform_shipments(raw)
-    valid = clean.where(is_valid_shipment(clean)).withColumn("line_hash", shipment_line_hash(clean))
+    valid = with_line_hash(clean.where(is_valid_shipment(clean)))
     if "warehouse_name" in clean.columns:
         valid = valid.withColumn("distribution_lev", distribution_flag("warehouse_name"))
     rejects = clean.where(~is_valid_shipment(clean)).withColumn("reject_reason", reject_reason_shipment())
@@ -114,9 +119,9 @@ def shipment_table(spark: SparkSession, root: str, columns: list[str] | None = N
     need = set(HASH_FIELDS) | set(SOURCE_ORDER) | {"warehouse_name"}
     if columns is not None:
         need |= set(columns) - {"line_hash", "distribution_lev"}
-        raw = read_table(spark, root, "shipment_lines", sorted(need))
+        raw = read_table(spark, root, "shipment_lines", sorted(need), spread=True)
     else:
-        raw = read_table(spark, root, "shipment_lines")
+        raw = read_table(spark, root, "shipment_lines", spread=True)
     stored = ingest_shipments(raw)
     if columns is not None:
         keep = ["line_hash"] + [c for c in columns if c != "line_hash"]
@@ -141,9 +146,8 @@ def normalize_item_ids_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprint_shipments_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "shipment_lines", ["row_id", *HASH_FIELDS])
-    clean = conform_shipments(raw)
-    return clean.select("row_id", shipment_line_hash(clean).alias("line_hash"))
+    raw = read_table(spark, root, "shipment_lines", ["row_id", *HASH_FIELDS], spread=True)
+    return with_line_hash(conform_shipments(raw)).select("row_id", "line_hash")
 
 
 def flag_distribution_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +213,7 @@ def duplicate_report(valid: DataFrame) -> DataFrame:
 
 
 def duplicate_report_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "shipment_lines", ["file_name", "row_no", "row_id", *HASH_FIELDS])
+    raw = read_table(spark, root, "shipment_lines", ["file_name", "row_no", "row_id", *HASH_FIELDS], spread=True)
     valid, _ = split_shipments(raw)
     return duplicate_report(valid)
 
@@ -252,7 +256,7 @@ def add_shops(shops: DataFrame, new: DataFrame) -> DataFrame:
 def discover_shops_from_tables(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "shipment_lines",
                      ["platform", "platform_site", "shop_name_en", "shop_alias", "order_no", "warehouse_sku",
-                      "base_currency", "pay_currency", "fx_rate_to_base", *SOURCE_ORDER])
+                      "base_currency", "pay_currency", "fx_rate_to_base", *SOURCE_ORDER], spread=True)
     clean = conform_shipments(raw)
     valid = clean.where(is_valid_shipment(clean))
     shops = read_table(spark, root, "shops", ["platform", "platform_site", "shop_name_en"])
@@ -318,7 +322,7 @@ def derive_sku_mappings_from_tables(spark: SparkSession, root: str) -> DataFrame
     raw = read_table(spark, root, "shipment_lines",
                      ["platform", "platform_site", "shop_name_en", "shop_alias", "order_no", "warehouse_sku",
                       "warehouse_name", "platform_sku", "order_offline_type", "base_currency", "pay_currency",
-                      "fx_rate_to_base", *SOURCE_ORDER])
+                      "fx_rate_to_base", *SOURCE_ORDER], spread=True)
     clean = conform_shipments(raw)
     valid = clean.where(is_valid_shipment(clean)).withColumn("distribution_lev", distribution_flag("warehouse_name"))
     shops = read_table(spark, root, "shops", ["id", "platform", "platform_site", "shop_name_en",
