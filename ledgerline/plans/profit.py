@@ -306,15 +306,25 @@ def exclude_disabled_shops_from_tables(spark: SparkSession, root: str) -> DataFr
 # ---------------------------------------------------------------- FBA delivery fees
 
 def delivery_fee_settlements(settlements: DataFrame) -> DataFrame:
-    """Settlement rows that can carry a delivery fee, with their join keys and EUR fee."""
+    """FBA settlement fees in EUR, pre-aggregated per (order id, lower-cased SKU, SKU key).
+
+    Rows sharing all three keys match exactly the same lines, so summing them
+    first shrinks the join side without changing any line's total.
+    """
     fee, _ = settlement_fee_eur(F.col("fba_fees"), F.col("currency"), F.col("fx_rate_cny"))
-    return (settlements
+    rows = (settlements
             .where((F.col("fulfillment_channel") == "FBA") & F.col("amazon_order_id").isNotNull()
                    & F.col("platform_sku").isNotNull() & F.col("fba_fees").isNotNull() & (F.col("fba_fees") != 0))
-            .select(F.col("amazon_order_id").alias("_order_key"),
+            .select(F.col("amazon_order_id").alias("_s_order"),
                     F.lower(F.coalesce("seller_sku", F.lit(""))).alias("_s_sku"),
-                    profit_sku_key("platform_sku").alias("_s_key"),
-                    fee.alias("_fee")))
+                    profit_sku_key("platform_sku").alias("_s_key"), fee.alias("_fee")))
+    return rows.groupBy("_s_order", "_s_sku", "_s_key").agg(F.sum("_fee").alias("_fee"),
+                                                            F.count(F.lit(1)).alias("_n"))
+
+
+def is_fba_candidate() -> Column:
+    return ((F.col("platform") == "amazon") & (F.col("shipping_method") == "FBA")
+            & (F.col("delivery_shipping_base") == 0))
 
 
 def apply_delivery_fees(profit: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -323,33 +333,36 @@ def apply_delivery_fees(profit: DataFrame, settlements: DataFrame) -> DataFrame:
     A settlement matches on the order id (the line's order number up to its
     third '-') and on either the lower-cased SKU or the SKU key. The fees of
     all matches are summed and rounded once; matched lines get the marker
-    ``delivery_flag``. Candidate lines are joined to settlements with one
-    shuffle on the order key and aggregated on the same partitioning.
+    ``delivery_flag``; other lines pass through unchanged. Every line is
+    joined once on its order key, with the candidate test in the join
+    condition, and summed per line on the join's own partitioning, so the
+    profit plan is evaluated once. Adds ``matched_settlements``.
     """
-    cand = profit.where((F.col("platform") == "amazon") & (F.col("shipping_method") == "FBA")
-                        & (F.col("delivery_shipping_base") == 0))
-    cand = cand.withColumn("_order_key", settlement_order_key("order_no")) \
-               .withColumn("_p_sku", F.lower(F.coalesce("platform_sku", F.lit("")))) \
-               .withColumn("_p_key", profit_sku_key("platform_sku"))
+    cand = is_fba_candidate()
+    p = (profit.withColumn("_cand", F.coalesce(cand, F.lit(False)))
+         .withColumn("_order_key", settlement_order_key("order_no"))
+         .withColumn("_p_sku", F.lower(F.coalesce("platform_sku", F.lit(""))))
+         .withColumn("_p_key", profit_sku_key("platform_sku")))
     s = delivery_fee_settlements(settlements)
-    cond = ((cand["_order_key"] == s["_order_key"])
-            & ((cand["_p_sku"] == s["_s_sku"]) | (cand["_p_key"] == s["_s_key"])))
-    j = cand.join(s, cond, "left").drop(s["_order_key"])
-    keep = [c for c in cand.columns if c not in ("_p_sku", "_p_key")]
+    cond = (p["_cand"] & (p["_order_key"] == s["_s_order"])
+            & ((p["_p_sku"] == s["_s_sku"]) | (p["_p_key"] == s["_s_key"])))
+    j = p.join(s, cond, "left")
+    carry = [c for c in profit.columns if c != "line_hash"]
     agg = j.groupBy("_order_key", "line_hash").agg(
-        *[F.first(c).alias(c) for c in keep if c not in ("_order_key", "line_hash")],
-        F.sum("_fee").alias("_fee_sum"), F.count("_fee").alias("matched_settlements"))
+        *[F.first(c).alias(c) for c in carry],
+        F.sum("_fee").alias("_fee_sum"), F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("matched_settlements"))
     matched = F.col("matched_settlements") > 0
     return (agg.withColumn("delivery_shipping_base",
                            F.when(matched, F.round(F.col("_fee_sum"), 6)).otherwise(F.col("delivery_shipping_base"))
                            .cast("decimal(18,6)"))
             .withColumn("calc_node", F.when(matched, F.lit("delivery_flag")).otherwise(F.col("calc_node")))
-            .drop("_fee_sum", "_order_key"))
+            .select("line_hash", *carry, "matched_settlements"))
 
 
 def apply_delivery_fees_from_tables(spark: SparkSession, root: str) -> DataFrame:
     from ledgerline.plans.settlements import settlement_table
-    out = apply_delivery_fees(profit_rows(spark, root), settlement_table(spark, root))
+    cand = profit_rows(spark, root).where(is_fba_candidate())
+    out = apply_delivery_fees(cand, settlement_table(spark, root))
     return out.select("line_hash", "delivery_shipping_base", "calc_node", "matched_settlements")
 
 
@@ -377,11 +390,7 @@ def order_sku_profit(stored: DataFrame, shops: DataFrame, items: DataFrame, tari
     p = assign_profit_market(p, shops)
     p = override_temu_prices(p, items)
     p = apply_first_leg_costs(p, tariffs)
-    fba = apply_delivery_fees(p, settlements)
-    rest = p.where(~((F.col("platform") == "amazon") & (F.col("shipping_method") == "FBA")
-                     & (F.col("delivery_shipping_base") == 0)))
-    cols = ORDER_SKU_PROFIT_COLUMNS
-    return rest.select(*cols).unionByName(fba.select(*cols))
+    return apply_delivery_fees(p.select(*ORDER_SKU_PROFIT_COLUMNS), settlements).select(*ORDER_SKU_PROFIT_COLUMNS)
 
 
 def order_sku_profit_from_tables(spark: SparkSession, root: str) -> DataFrame:
