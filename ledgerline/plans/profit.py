@@ -26,7 +26,7 @@ PROFIT_SOURCE_COLUMNS = [
     "shop_alias", "warehouse_name", "warehouse_sku", "platform_sku", "warehouse_sku_qty", "order_total_base",
     "order_total_pay", "order_goods_base", "first_leg_shipping_base", "first_leg_tax_base",
     "delivery_shipping_base", "gross_profit_base", "gross_margin_rate", "shipping_method", "ship_time",
-    "distribution_lev",
+    "distribution_lev", "purchase_cost_base", "platform_fee_base", "fba_fee_base",
 ]
 
 INIT_PROFIT_COLUMNS = [
@@ -72,6 +72,8 @@ def init_profit(stored: DataFrame) -> DataFrame:
         _money0("first_leg_tax_base").alias("first_leg_tax_base"),
         _money0("delivery_shipping_base").alias("delivery_shipping_base"),
         _money0("gross_profit_base").alias("gross_profit_base"),
+        *[_money0(c).alias(c) for c in ("purchase_cost_base", "platform_fee_base", "fba_fee_base")
+          if c in stored.columns],
         _zero().alias("refund_amount_base"), _zero().alias("vat_fee_base"),
         _money0("gross_profit_base").alias("net_profit_base"),
         parse_rate("gross_margin_rate").alias("gross_margin_rate"),
