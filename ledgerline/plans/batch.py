@@ -6,9 +6,12 @@ shipment table, all batches included), Temu repricing of the new shipment
 table, and settlements. Each step is a merge into the previous state, so
 replaying a drop leaves the tables as they were.
 
-Every table is one lazy plan. ``write_fact_tables`` writes them side by
-side into a folder; reading the written tables back starts the next run from
-Parquet instead of from the whole history of plans.
+``import_daily_batch`` returns every table as one lazy plan;
+``write_fact_tables`` writes them side by side into a folder. ``run_import``
+does the same steps but writes the merged shipment table first and builds
+the later steps on the written copy, so the merge runs once. Reading written
+tables back starts the next run from Parquet instead of from the whole
+history of plans.
 """
 
 from __future__ import annotations
@@ -56,13 +59,12 @@ def import_daily_batch(drop: Drop, state: FactTables, shops: DataFrame, items: D
     """
     shipments = ingest_shipments(drop.shipments, state.shipments)
     stored_items = state.items if state.items is not None else items
-    new_items = project_marketplace_items(temu_sale_lines(shipments), stored_items)
-    item_rows = new_items.withColumn("id", F.xxhash64("order_no", "sku_id"))
+    new_items = project_marketplace_items(temu_sale_lines(shipments), stored_items, as_table=True)
     refunds = ingest_refunds(drop.refunds, state.refunds)
     projected = project_returns(drop.returns).where("valid")
     returns = ingest_returns(enrich_returns(projected, match_returns(projected, shipments), shipments), shops,
                              state.returns)
-    repriced = reprice(temu_sale_lines(shipments), item_rows)
+    repriced = reprice(temu_sale_lines(shipments), new_items)
     shipments = apply_reprice(shipments, repriced)
     settlements = ingest_settlements(drop.settlements, state.settlements)
     return FactTables(shipments=shipments, refunds=refunds, returns=returns, settlements=settlements,
@@ -94,13 +96,44 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def run_import(spark: SparkSession, drop: Drop, state: FactTables, shops: DataFrame, items: DataFrame,
+               folder: str) -> dict[str, str]:
+    """Apply ``drop`` to ``state`` and write every table under ``folder``; returns the path of each.
+
+    The same steps as :func:`import_daily_batch`, but the merged shipment
+    table is written once (``shipments_merged``) and read back, so the item
+    projection, the return matching and the repricing start from Parquet
+    instead of each recomputing the shipment merge. The written copy also cuts
+    the lineage, so a lost executor recomputes from it rather than from the
+    raw drop.
+    """
+    root = folder.rstrip("/")
+    paths: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        paths[name] = f"{root}/{name}"
+        return spark.read.parquet(paths[name])
+
+    merged = write("shipments_merged", ingest_shipments(drop.shipments, state.shipments))
+    stored_items = state.items if state.items is not None else items
+    new_items = write("items", project_marketplace_items(temu_sale_lines(merged), stored_items, as_table=True))
+    write("refunds", ingest_refunds(drop.refunds, state.refunds))
+    projected = project_returns(drop.returns).where("valid")
+    write("returns", ingest_returns(enrich_returns(projected, match_returns(projected, merged), merged), shops,
+                                    state.returns))
+    repriced = reprice(temu_sale_lines(merged), new_items)
+    write("shipments", apply_reprice(merged, repriced))
+    write("settlements", ingest_settlements(drop.settlements, state.settlements))
+    return paths
+
+
 def import_daily_batch_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Apply every export row under ``root`` as one drop to empty fact tables; rows per written table."""
     drop = Drop(shipments=read_table(spark, root, "shipment_lines", spread=True),
                 refunds=read_table(spark, root, "refund_lines"),
                 returns=read_table(spark, root, "return_lines"),
                 settlements=read_table(spark, root, "settlement_rows", spread=True))
-    tables = import_daily_batch(drop, FactTables(), read_table(spark, root, "shops"),
-                                read_table(spark, root, "marketplace_orders"))
-    paths = write_fact_tables(tables, shared_folder(spark, "import-batch"))
-    return table_counts(spark, paths)
+    paths = run_import(spark, drop, FactTables(), read_table(spark, root, "shops"),
+                       read_table(spark, root, "marketplace_orders"), shared_folder(spark, "import-batch"))
+    return table_counts(spark, {k: v for k, v in paths.items() if k != "shipments_merged"})

@@ -244,24 +244,35 @@ def item_records(lines: DataFrame) -> DataFrame:
         amt("order_total_pay").alias("expected_income"), *SOURCE_ORDER)
 
 
-def project_marketplace_items(lines: DataFrame, items: DataFrame) -> DataFrame:
+def project_marketplace_items(lines: DataFrame, items: DataFrame, as_table: bool = False) -> DataFrame:
     """Item records merged into the item table by (order_no, sku_id), NULL sku_id equal to NULL.
 
     New keys insert; stored rows with a non-blank file_name (manually
     corrected) keep every business column and take only the new line_hash;
-    other stored rows take all supplied values. Adds ``protected``.
+    other stored rows take all supplied values. Adds ``protected``. With
+    ``as_table`` the result also keeps the stored ``id`` (a hash of the key
+    for new items) and ``file_name``, so it can be stored and merged into
+    again.
     """
+    # The source order columns are renamed so the lines' export file name never lands in file_name,
+    # which on an item marks a manual correction.
     src = item_records(lines)
+    src = src.select(*[F.col(c).alias("_src_" + c) if c in SOURCE_ORDER else F.col(c) for c in src.columns])
     stored = items.withColumn("order_no", clean_text("order_no")).withColumn("sku_id", clean_text("sku_id"))
     stored = keep_one_per_key(stored, ["order_no", "sku_id"], ["id"], keep="last")
     stored = stored.withColumn("protected", not_blank("file_name"))
-    for c in ("line_hash",):
+    for c, t in (("line_hash", "string"), ("file_name", "string")):
         if c not in stored.columns:
-            stored = stored.withColumn(c, F.lit(None).cast("string"))
-    merged = merge_upsert(stored.select("order_no", "sku_id", "line_hash", *ITEM_BUSINESS_COLUMNS, "protected"),
-                          src, ["order_no", "sku_id"], order=list(SOURCE_ORDER), null_safe=True,
+            stored = stored.withColumn(c, F.lit(None).cast(t))
+    merged = merge_upsert(stored.select("id", "file_name", "order_no", "sku_id", "line_hash", *ITEM_BUSINESS_COLUMNS,
+                                        "protected"),
+                          src, ["order_no", "sku_id"], order=["_src_" + c for c in SOURCE_ORDER], null_safe=True,
                           guard=F.coalesce(F.col("t_protected"), F.lit(False)), guarded=ITEM_BUSINESS_COLUMNS)
-    return merged.select(*ITEM_RECORD_COLUMNS, F.coalesce("protected", F.lit(False)).alias("protected"))
+    protected = F.coalesce("protected", F.lit(False)).alias("protected")
+    if not as_table:
+        return merged.select(*ITEM_RECORD_COLUMNS, protected)
+    new_id = F.coalesce(F.col("id"), F.xxhash64(F.coalesce("order_no", F.lit("")), F.coalesce("sku_id", F.lit(""))))
+    return merged.select(new_id.alias("id"), *ITEM_RECORD_COLUMNS, "file_name", protected)
 
 
 def project_marketplace_items_from_tables(spark: SparkSession, root: str) -> DataFrame:
