@@ -167,3 +167,21 @@ def test_delivery_fees_sum_every_match(spark):
                "matched_settlements")
     assert got == [("h1", Decimal("4.000000"), "delivery_flag", 2), ("h2", Decimal("4.000000"), "delivery_flag", 2),
                    ("h3", Decimal("0.000000"), "init", 0)]
+
+
+def test_fee_coverage_counts_each_source(spark):
+    from datetime import datetime
+    from ledgerline.plans.settlements import settlement_fee_coverage
+    t = datetime(2026, 3, 5, 10, 0)
+    delivered = spark.createDataFrame([
+        ("amazon", "FBA", "Shop A", t, Decimal("4"), 2),    # filled from settlements
+        ("amazon", "FBA", "Shop A ", t, Decimal("2"), 0),   # the export carried a cost
+        ("amazon", "FBA", "Shop A", t, Decimal("0"), 0),    # still missing
+        ("amazon", "MFN", "Shop A", t, Decimal("0"), 0),    # not fulfilled by the marketplace
+        ("otto", "FBA", "Shop A", t, Decimal("0"), 0),
+    ], "platform string, shipping_method string, shop_name_en string, ship_time timestamp_ntz, "
+       "delivery_shipping_base decimal(18,6), matched_settlements bigint")
+    r = settlement_fee_coverage(delivered).collect()
+    assert len(r) == 1
+    assert (r[0].fba_lines, r[0].fee_from_settlement, r[0].fee_from_export, r[0].fee_missing) == (3, 1, 1, 1)
+    assert r[0].settled_fee_eur == Decimal("4") and abs(r[0].coverage - 2 / 3) < 1e-6
