@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fingerprint import add_fingerprint, hash_decimal, hash_text
 from ledgerline.functions.skus import tariff_key
+from ledgerline.functions.sqltext import sql_clean
 from ledgerline.functions.text import clean_text, utrim
 from ledgerline.operators.dated import load_dated
 from ledgerline.operators.merge import merge_upsert
@@ -162,6 +163,21 @@ def ingest_price_sheets_from_tables(spark: SparkSession, root: str, batch: str =
     return ingest_price_sheets(read_table(spark, root, "sku_master"), batch)
 
 
+def _sql_pack(prefix: str, markets: list[str]) -> str:
+    entries = ", ".join(f"{{'k': '{m}', 'v': CAST({prefix}{m}_cny AS DECIMAL(18,6))}}" for m in sorted(markets))
+    return f"map_from_entries(list_filter([{entries}], lambda e: e.v IS NOT NULL))"
+
+
+# Pricing rows of the SKU sheet stamped with the default batch, rate columns packed per market.
+INGEST_PRICE_SHEETS_SQL = f"""
+SELECT '20260701_000000' AS import_batch_id, sheet_row AS source_row_no, {sql_clean('product_sku', 128)} AS sku,
+       CAST(purchase_price_cny AS DECIMAL(18,6)) AS purchase_price_cny,
+       {_sql_pack('first_leg_', ['eu_au', 'us', 'uk', 'ca', 'jp'])} AS first_leg_cny,
+       {_sql_pack('duty_', ['eu', 'us', 'uk', 'ca_au', 'jp'])} AS duty_cny
+FROM sku_master
+"""
+
+
 # ---------------------------------------------------------------- Temu order details
 
 DETAIL_HASH_FIELDS = ("ref_no", "sku_key", "sku_quantity", "pay_currency", "unit_price_pay", "sales_receipt",
