@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fingerprint import add_fingerprint, hash_decimal, hash_text
 from ledgerline.functions.skus import tariff_key
-from ledgerline.functions.sqltext import sql_clean
+from ledgerline.functions.sqltext import sql_clean, sql_trim
 from ledgerline.functions.text import clean_text, utrim
 from ledgerline.operators.dated import load_dated
 from ledgerline.operators.merge import merge_upsert
@@ -126,6 +126,23 @@ def load_lookup_tables_from_tables(spark: SparkSession, root: str, as_of: dt.dat
     return lookup_load_counts(load_lookup_tables(sheet, fees, owners, as_of))
 
 
+_SQL_SKU_KEY = "nullif(regexp_replace(nullif(" + sql_trim("product_sku") + ", ''), '(?i)-NW$', ''), '')"
+
+# Rows per lookup of a first load: one per distinct cleaned key of each sheet.
+LOAD_LOOKUP_TABLES_SQL = f"""
+WITH p AS (SELECT DISTINCT {_SQL_SKU_KEY} AS sku FROM sku_master),
+f AS (SELECT DISTINCT {sql_trim('sku')} AS sku, upper({sql_trim('site_code')}) AS site FROM logistics_fees
+      WHERE {sql_trim('logistics_type')} = '{LAST_MILE}' AND {sql_trim('logistics_category')} = '{MEDIUM_FREIGHT}'),
+o AS (SELECT DISTINCT {sql_trim('sku')} AS sku, {sql_trim('platform')} AS platform,
+             {sql_trim('site_code')} AS site, {sql_trim('mapping_type')} AS mapping_type FROM owner_rules
+      WHERE nullif({sql_trim('sales_owner')}, '') IS NOT NULL)
+SELECT 'products' AS lookup, 'loaded' AS load_outcome, count(*) AS rows FROM p WHERE sku IS NOT NULL HAVING count(*) > 0
+UNION ALL SELECT 'prices', 'new', count(*) FROM p WHERE sku IS NOT NULL HAVING count(*) > 0
+UNION ALL SELECT 'last_mile_fees', 'new', count(*) FROM f HAVING count(*) > 0
+UNION ALL SELECT 'owners', 'new', count(*) FROM o HAVING count(*) > 0
+"""
+
+
 # ---------------------------------------------------------------- price sheets
 
 FIRST_LEG_PREFIX = "first_leg_"
