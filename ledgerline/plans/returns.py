@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.fingerprint import add_fingerprint, hash_text
 from ledgerline.functions.skus import return_product_sku, tariff_key
-from ledgerline.functions.sqltext import sql_clean
+from ledgerline.functions.sqltext import sql_clean, sql_trim
 from ledgerline.functions.text import clean_text, combine_text, labelled, not_blank, split_warehouse_label, utrim
 from ledgerline.functions.times import parse_timestamp_text
 from ledgerline.operators.broadcast import broadcast_if_small
@@ -345,3 +345,16 @@ SELECT row_id,
        nullif(regexp_replace({sql_clean('sku')}, '(?i)-NW\\z', ''), '') AS tariff_key
 FROM return_lines
 """
+
+_LABEL = f"nullif({sql_trim('warehouse_label')}, '')"
+_BRACKETED = f"(starts_with({_LABEL}, '[') AND strpos({_LABEL}, ']') > 0)"
+_LABEL_CODE = sql_trim(f"regexp_extract({_LABEL}, '^\\[([^\\]]*)\\]', 1)")
+_LABEL_REST = "nullif(" + sql_trim(f"regexp_extract({_LABEL}, '(?s)^\\[[^\\]]*\\](.*)$', 1)") + ", '')"
+
+# Warehouse name and code of every return row from its '[CODE] name' label.
+SPLIT_WAREHOUSE_LABELS_SQL = f"""
+SELECT row_id,
+       CASE WHEN {_BRACKETED} THEN coalesce({_LABEL_REST}, {_LABEL_CODE}) ELSE {_LABEL} END AS warehouse_name,
+       CASE WHEN {_BRACKETED} THEN {_LABEL_CODE} END AS warehouse_code
+FROM return_lines
+"""
