@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.fingerprint import add_fingerprint, fingerprint, hash_text
-from ledgerline.functions.numbers import parse_rate
+from ledgerline.functions.numbers import DECIMAL_TEXT, parse_rate
 from ledgerline.functions.skus import canonical_listing_sku, RESALE_PREFIX
 from ledgerline.functions.sqltext import sql_clean, sql_trim
 from ledgerline.functions.text import clean_text, normalize_id_list, not_blank
@@ -470,3 +470,16 @@ CLEAN_SHIPMENT_TEXT_SQL = "SELECT row_id, " + ", ".join(
     f"{sql_clean(c, TEXT_WIDTHS[c])} AS {c}" for c in ("platform", "platform_site", "shop_name_en", "order_no",
                                                        "warehouse_sku", "warehouse_name", "platform_sku",
                                                        "product_name", "cs_remark")) + " FROM shipment_lines"
+
+_RATE = f"nullif(replace({sql_trim('gross_margin_rate')}, ',', ''), '')"
+_RATE_DIGITS = sql_trim(f"regexp_replace({_RATE}, '%$', '')")
+_RATE_NUM = f"CASE WHEN ends_with({_RATE}, '%') THEN {_RATE_DIGITS} ELSE {_RATE} END"
+_RATE_VALUE = f"CASE WHEN regexp_matches({_RATE_NUM}, '{DECIMAL_TEXT}') THEN TRY_CAST({_RATE_NUM} AS DECIMAL(30,12)) END"
+
+# Margin-rate text of every shipment row as a ratio; a percent sign scales by 0.01 (no division, so no doubles).
+PARSE_MARGIN_RATES_SQL = f"""
+SELECT row_id,
+       TRY_CAST(round(CASE WHEN ends_with({_RATE}, '%') THEN {_RATE_VALUE} * 0.01 ELSE {_RATE_VALUE} END, 6)
+                AS DECIMAL(10,6)) AS gross_margin_rate
+FROM shipment_lines
+"""
