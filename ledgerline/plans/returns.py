@@ -358,3 +358,16 @@ SELECT row_id,
        CASE WHEN {_BRACKETED} THEN {_LABEL_CODE} END AS warehouse_code
 FROM return_lines
 """
+
+_REASON = f"nullif({sql_trim('return_reason')}, '')"
+_NOTE = f"nullif({sql_trim('return_note')}, '')"
+_DEFECT = f"nullif({sql_trim('defect_note')}, '')"
+
+# Customer and warehouse remarks of every return row: non-blank parts joined, the defect note under its header.
+COMBINE_RETURN_REMARKS_SQL = f"""
+SELECT row_id,
+       nullif(substring(concat_ws(' | ', {_REASON}, {_NOTE}), 1, 2048), '') AS cs_remark,
+       nullif(substring(concat_ws(' | ', CASE WHEN {_DEFECT} IS NOT NULL THEN '{DEFECT_HEADER}:' || {_DEFECT} END),
+                        1, 2048), '') AS warehouse_remark
+FROM return_lines
+"""
