@@ -9,7 +9,7 @@ from ledgerline.functions.fingerprint import add_fingerprint, hash_text
 from ledgerline.functions.skus import return_product_sku, tariff_key
 from ledgerline.functions.sqltext import sql_clean, sql_trim
 from ledgerline.functions.text import clean_text, combine_text, labelled, not_blank, split_warehouse_label, utrim
-from ledgerline.functions.times import parse_timestamp_text
+from ledgerline.functions.times import TS_TEXT, parse_timestamp_text
 from ledgerline.operators.broadcast import broadcast_if_small
 from ledgerline.operators.merge import merge_upsert
 from ledgerline.plans.shipments import conform_shipments, is_valid_shipment
@@ -371,3 +371,24 @@ SELECT row_id,
                         1, 2048), '') AS warehouse_remark
 FROM return_lines
 """
+
+
+def _sql_time(col: str) -> str:
+    """The text-time parse of :func:`ledgerline.functions.times.parse_timestamp_text` in SQL."""
+    t = f"replace({sql_trim(col)}, '/', '-')"
+
+    def part(i: int) -> str:
+        v = f"regexp_extract({t}, '{TS_TEXT}', {i})"
+        return f"lpad(CASE WHEN {v} = '' THEN '00' ELSE {v} END, 2, '0')"
+
+    canon = (f"regexp_extract({t}, '{TS_TEXT}', 1) || '-' || {part(2)} || '-' || {part(3)} || ' ' || {part(4)}"
+             f" || ':' || {part(5)} || ':' || {part(6)}")
+    return f"CASE WHEN regexp_matches({t}, '{TS_TEXT}') THEN TRY_CAST({canon} AS TIMESTAMP) END"
+
+
+# The three text times of every return row as timestamps, NULL for junk.
+PARSE_RETURN_TIMES_SQL = f"""
+SELECT row_id, {_sql_time('created_text')} AS apply_at, {_sql_time('inspected_text')} AS inspected_at,
+       {_sql_time('completed_text')} AS putaway_at
+FROM return_lines
+"""
