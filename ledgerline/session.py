@@ -30,22 +30,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the cluster's shared checkpoint folder.
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A new path, for Spark's readers and writers, under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local run) is a private folder created and registered as the
-    checkpoint folder.
+    The folder comes from ``spark.checkpoint.dir`` and keeps its scheme. Only a
+    local session may leave it unset: it then gets a private temporary folder.
+    On a cluster that would put each executor's files on its own disk, so it is
+    an error there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="ledgerline-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """As shared_path, but for code that writes files itself: a plain path, created if it is on a mounted disk."""
+    path = shared_path(spark, name)
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    if "://" not in path:
+        os.makedirs(path)
+    return path
