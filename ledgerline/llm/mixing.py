@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
             .withColumn("cap", F.col("source_size") * most_passes)
             .withColumn("full_at", F.col("cap") / F.col("weight"))
             .withColumn("level", level)
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at") * (1 + 1e-12), F.col("level"))).over(everywhere))
+            .withColumn("level", F.max("level").over(everywhere))  # it rises as long as a source is full below it, and falls from there
             .withColumn("target", F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")))
             .select("key", "source_size", "weight", F.coalesce("target", F.lit(0.0)).alias("target")))
 

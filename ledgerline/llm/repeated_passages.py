@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import INVERSE, gram_hashes, mixed, powers, prefix_sums, read_columns, text_buffer, text_slices
+from ledgerline.llm.arrowtext import INVERSE, gram_hashes, mixed, powers, prefix_sums, ranges, read_columns, text_buffer, text_slices
 from ledgerline.llm.keyfilter import mark_keys, marked_rows
 from ledgerline.llm.suffixes import permuted_common_prefixes, suffix_array
 from ledgerline.session import shared_path
@@ -69,12 +69,6 @@ def packed(bucket: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[bytes
     return kinds.astype(np.int32), [part.tobytes() for part in np.split(rows[order], starts[1:])][:len(kinds)]
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers from each start on, so many as its length."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 def repeated_minimizers(rows: DataFrame, length: int, total_bytes: int) -> Broadcast:
     """A bit for (a part of the hash of) every minimizer that several documents have."""
     bits = min(max(int(total_bytes / 20_000_000).bit_length(), 3), 16)
