@@ -8,9 +8,11 @@ by hashed bitmaps: two bitmaps can't differ in more bits than the sets differ
 in shingles, which bounds the overlap from above. What is left is compared
 exactly, as sorted arrays.
 
-Only whether documents are connected matters. A first round therefore checks
-the links of one spanning forest per tile. A second one checks every other pair
-that the bitmaps allow, but only between documents not connected yet.
+Only whether documents are connected matters. Of the links of one spanning
+forest per tile, the closest of each document is therefore checked first, then
+those between documents not connected yet, and last every other pair of such
+documents that the bitmaps allow. Sets are larger than their texts, so that they
+are worked out again where they are needed, not stored.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from ledgerline.llm.keyfilter import mark_keys, marked_rows
 from ledgerline.session import shared_path
 from ledgerline.sources.tables import read_table
 
-#: Bits of a bitmap.
-BITMAP = 2048
+#: Bits of the bitmap of a set with up to as many shingles; larger sets have larger ones, by powers of two.
+BITMAP = 256
 #: Shingles in more than this share of the documents come last in the order of rarity, by their counts.
 FREQUENT = 1 / 2000
 #: Rarest shingles that a task sorts at once, and documents of a tile that it compares.
@@ -44,8 +46,8 @@ def stored(hashes: np.ndarray) -> bytes:
     return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - STORED:]).tobytes()
 
 
-def restored(data: pa.Scalar) -> np.ndarray:
-    flat = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, STORED)
+def restored(data: bytes | pa.Buffer) -> np.ndarray:
+    flat = np.frombuffer(data, np.uint8).reshape(-1, STORED)
     whole = np.zeros((len(flat), 8), np.uint8)
     whole[:, 8 - STORED:] = flat
     return whole.view("<u8").ravel()
@@ -53,30 +55,58 @@ def restored(data: pa.Scalar) -> np.ndarray:
 
 def bitmap(hashes: np.ndarray) -> bytes:
     """A bit for each value of the hashes' lower bits, set if an odd number of them has it."""
-    odd = np.bincount((mixed(hashes) % np.uint64(BITMAP)).astype(np.int64), minlength=BITMAP) & 1
+    bits = BITMAP
+    while bits < len(hashes):
+        bits *= 2
+    odd = np.bincount((mixed(hashes) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def same_width(maps: list[bytes]) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """For bitmaps in order of size: each one's width in words, where each width begins, and matrices by width.
+
+    A matrix has the bitmaps of its width and those twice as wide, folded: the
+    bitmap of half the width is what both halves have together.
+    """
+    widths = np.array([len(x) // 8 for x in maps])
+    kinds, starts = np.unique(widths, return_index=True)
+    own = {int(w): np.frombuffer(b"".join(maps[a:b]), np.uint64).reshape(-1, w) for w, a, b in zip(kinds, starts, np.append(starts[1:], len(maps)))}
+    both = {w: np.concatenate((x, own[2 * w][:, :w] ^ own[2 * w][:, w:])) if 2 * w in own else x for w, x in own.items()}
+    return widths, np.searchsorted(widths, widths), both
+
+
+def document_sets(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray], list[int | None]]]:
+    """Slices of a column of texts: index of the first one, and for each its set of shingles and this set's name (None if empty)."""
+    for first, data, offsets in text_slices(column):
+        sets, names = [], []
+        for hashes in shingle_sets(data, offsets):
+            packed = stored(hashes)
+            sets.append(restored(packed))
+            names.append(xxhash.xxh3_64_intdigest(packed) - (1 << 63) if len(hashes) else None)
+        yield first, sets, names
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document; the first of a slice also has the shingles that are frequent in it, with their counts.
+
+    What is frequent in the whole is so in some slice.
+    """
     for batch in batches:
-        for first, data, offsets in text_slices(batch.column("text")):
-            sizes, nodes, sets, maps = [], [], [], []
-            for hashes in shingle_sets(data, offsets):
-                sets.append(stored(hashes))
-                hashes = restored(pa.scalar(sets[-1]))
-                sizes.append(len(hashes))
-                nodes.append(xxhash.xxh3_64_intdigest(sets[-1]) - (1 << 63) if len(hashes) else None)
-                maps.append(bitmap(hashes))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                              pa.array(sets, pa.binary()), pa.array(maps, pa.binary())], ["doc_id", "n", "node", "shingles", "bitmap"])
-
-
-def _frequent_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What is frequent in the whole is so in some batch."""
+        for first, sets, names in document_sets(batch.column("text")):
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts >= max(2, FREQUENT * len(sets))
+            pairs = np.column_stack((values[often].view(np.int64), counts[often]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, len(sets)), pa.array([len(x) for x in sets], pa.int64()), pa.array(names, pa.int64()),
+                 pa.array([bitmap(x) for x in sets], pa.binary()), pa.array([pairs.tobytes()] + [None] * (len(sets) - 1), pa.binary())],
+                ["doc_id", "n", "node", "bitmap", "often"])
+
+
+def _unpack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, counts = np.unique(np.concatenate([restored(x) for x in batch.column("shingles")] or [np.zeros(0, np.uint64)]), return_counts=True)
-        often = counts >= max(2, FREQUENT * len(batch))
-        yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+        for pairs in batch.column("often"):
+            shingles, counts = np.frombuffer(pairs.as_buffer(), np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(shingles), pa.array(counts)], ["shingle", "n"])
 
 
 def prefix(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,52 +145,68 @@ def bound_holds(apart: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -
     return (apart * (100 + percent) <= (x + y) * (100 - percent)) & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
 
 
-def tile_links(sizes: np.ndarray, maps: np.ndarray, parts: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of places in a tile, sorted by size, that sizes and bitmaps allow.
+def tile_links(sizes: np.ndarray, maps: list[bytes], parts: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of places in a tile, sorted by size, that sizes and bitmaps allow, and in how many bits they differ.
 
     Without parts these are a spanning forest, made of the closest pairs; with
     parts, all pairs between different parts.
     """
     own = np.arange(len(sizes))
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    widths, begin, matrices = same_width(maps)
+    left, right, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i in range(1, len(sizes)):
         others = np.arange(np.searchsorted(sizes[:i] * 100, percent * sizes[i]), i)
         if parts is not None:
             others = others[parts[others] != parts[i]]
-        apart = np.bitwise_count(maps[others] ^ maps[i]).sum(1, dtype=np.int64)
+        if not len(others):
+            continue
+        # sets that are similar enough differ in width by one step at most
+        known, shift = matrices[int(widths[others[0]])], begin[others[0]]
+        apart = np.bitwise_count(known[others - shift] ^ known[i - shift]).sum(1, dtype=np.int64)
         close = bound_holds(apart, sizes[others], sizes[i], percent)
-        found = others[close]
+        found, apart = others[close], apart[close]
         if parts is None and len(found):
-            found = found[np.argsort(apart[close] / (sizes[found] + sizes[i]), kind="stable")]
+            order = np.argsort(apart / (sizes[found] + sizes[i]), kind="stable")
+            found, apart = found[order], apart[order]
             known, firsts = np.unique(own[found], return_index=True)
-            found = found[firsts]
+            found, apart = found[firsts], apart[firsts]
             own[:i][np.isin(own[:i], known)] = i
         left.append(found)
         right.append(np.full(len(found), i))
-    return np.concatenate(left), np.concatenate(right)
+        bits.append(apart)
+    return np.concatenate(left), np.concatenate(right), np.concatenate(bits)
 
 
 def compare_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) that the bitmaps allow, from rows sorted by tile and size."""
+    """Pairs (a, b) that the bitmaps allow, a being first in order of size, and how far apart they are; from rows sorted by tile and size."""
     def links(rows: pa.Table) -> pa.RecordBatch:
         node, sizes, tile = (rows[c].to_numpy() for c in ("node", "n", "tile"))
         parts = rows["part"].to_numpy() if "part" in rows.column_names else None
-        maps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        maps = rows["bitmap"].to_pylist()
         starts = np.flatnonzero(np.concatenate(([True], np.diff(tile) != 0)))
         lengths = np.diff(np.append(starts, len(rows)))
-        first = starts[lengths == 2]
-        apart = np.bitwise_count(maps[first] ^ maps[first + 1]).sum(1, dtype=np.int64)
-        close = bound_holds(apart, sizes[first], sizes[first + 1], percent)
-        if parts is not None:
-            close &= parts[first] != parts[first + 1]
-        left, right = [first[close]], [first[close] + 1]
-        for start, length in zip(starts[lengths > 2], lengths[lengths > 2]):
+        widths = np.array([len(x) // 8 for x in maps])
+        left, right, bits = [], [], []
+        alike = (lengths == 2) & (widths[starts] == widths[starts + lengths - 1])
+        for width in np.unique(widths[starts[alike]]):
+            first = starts[alike & (widths[starts] == width)]
+            flat = np.frombuffer(b"".join([maps[i] + maps[i + 1] for i in first]), np.uint64).reshape(-1, 2, width)
+            apart = np.bitwise_count(flat[:, 0] ^ flat[:, 1]).sum(1, dtype=np.int64)
+            close = bound_holds(apart, sizes[first], sizes[first + 1], percent)
+            if parts is not None:
+                close &= parts[first] != parts[first + 1]
+            left.append(first[close])
+            right.append(first[close] + 1)
+            bits.append(apart[close])
+        others = ~alike
+        for start, length in zip(starts[others], lengths[others]):
             end = start + length
-            a, b = tile_links(sizes[start:end], maps[start:end], None if parts is None else parts[start:end], percent)
+            a, b, apart = tile_links(sizes[start:end], maps[start:end], None if parts is None else parts[start:end], percent)
             left.append(a + start)
             right.append(b + start)
-        a, b = node[np.concatenate(left)], node[np.concatenate(right)]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            bits.append(apart)
+        a, b = np.concatenate(left).astype(np.int64), np.concatenate(right).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array(np.concatenate(bits) / (sizes[a] + sizes[b]))], ["a", "b", "apart"])
 
     held = None
     for batch in batches:
@@ -186,12 +232,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark, path = docs.sparkSession, shared_path(docs.sparkSession, "near-duplicates")
     rows = read_columns(docs, doc_id=id_col, text=text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    rows.mapInArrow(_describe, f"doc_id {id_type}, n long, node long, shingles binary, bitmap binary").write.parquet(f"{path}/sets")
+    (rows.mapInArrow(_describe, f"doc_id {id_type}, n long, node long, bitmap binary, often binary")
+     .write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
     full = sets.where("n > 0")
     total = full.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n"), F.lit(0)).alias("shingles")).first()
 
-    often = (full.select("shingles").mapInArrow(_frequent_here, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = (sets.where("often is not null").select("often").mapInArrow(_unpack_counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
              .where(F.col("n") > FREQUENT * total.docs).toArrow())
     frequent, counts = often["shingle"].to_numpy().view(np.uint64), often["n"].to_numpy()
     order = np.argsort(frequent)
@@ -201,18 +248,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document in the tiles of its rarest shingles, packed by the bucket that the tile belongs to."""
         for batch in batches:
-            if not len(batch):
-                continue
-            rare, often = zip(*(prefix(restored(x), *shared.value, percent) for x in batch.column("shingles")))
-            lengths = [len(x) for x in rare]
-            tiles, members = tile_keys(np.concatenate(rare), np.repeat(batch.column("node").to_numpy(), lengths),
-                                       np.repeat(batch.column("n").to_numpy(), lengths), np.concatenate(often), percent)
-            bucket = (mixed(tiles) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            entries = np.column_stack((tiles.view(np.int64), members))[order]
-            kinds, starts = np.unique(bucket[order], return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds.astype(np.int32)), pa.array([x.tobytes() for x in np.split(entries, starts[1:])], pa.binary())],
-                                             ["bucket", "entries"])
+            for _, found, names in document_sets(batch.column("text")):
+                found, names = [x for x in found if len(x)], np.array([x for x in names if x is not None], np.int64)
+                if found:
+                    yield packed(found, names)
+
+    def packed(found: list[np.ndarray], names: np.ndarray) -> pa.RecordBatch:
+        rare, often = zip(*(prefix(x, *shared.value, percent) for x in found))
+        lengths = [len(x) for x in rare]
+        tiles, members = tile_keys(np.concatenate(rare), np.repeat(names, lengths), np.repeat([len(x) for x in found], lengths), np.concatenate(often), percent)
+        bucket = (mixed(tiles) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        entries = np.column_stack((tiles.view(np.int64), members))[order]
+        kinds, starts = np.unique(bucket[order], return_index=True)
+        return pa.RecordBatch.from_arrays([pa.array(kinds.astype(np.int32)), pa.array([x.tobytes() for x in np.split(entries, starts[1:])], pa.binary())],
+                                          ["bucket", "entries"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The tiles that hold several documents, each named by a hash of these."""
@@ -230,21 +280,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         found = {xxhash.xxh3_64_intdigest(node[a:b].tobytes()) - (1 << 63): node[a:b] for a, b in zip(starts[several], ends[several])}
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["tile", "nodes"])
 
-    (full.select("node", "n", "shingles").mapInArrow(spread, "bucket int, entries binary").repartition(buckets, "bucket")
+    (rows.select("text").mapInArrow(spread, "bucket int, entries binary").repartition(buckets, "bucket")
      .mapInArrow(meet, "tile long, nodes array<long>").dropDuplicates(["tile"]).write.parquet(f"{path}/tiles"))
     members = spark.read.parquet(f"{path}/tiles").select("tile", F.explode("nodes").alias("node"))
     members.join(full.select("node", "n", "bitmap").dropDuplicates(["node"]), "node").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
-    def pairs(rows: DataFrame) -> DataFrame:
-        return (rows.repartition("tile").sortWithinPartitions("tile", "n", "node")
-                .mapInArrow(lambda batches: compare_tiles(batches, percent), "a long, b long").distinct())
+    def pairs(members: DataFrame, name: str) -> DataFrame:
+        (members.repartition("tile").sortWithinPartitions("tile", "n", "node")
+         .mapInArrow(lambda batches: compare_tiles(batches, percent), "a long, b long, apart double").distinct().write.parquet(f"{path}/{name}"))
+        return spark.read.parquet(f"{path}/{name}")
 
-    links = similar_pairs(pairs(members), full, percent, f"{path}/forest")
+    forest = pairs(members, "forest")
+    links = similar_pairs(forest.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")), rows, percent, f"{path}/closest")
+    part = connected_components(links)
+    left, right = part.toDF("a", "part_a"), part.toDF("b", "part_b")
+    between = forest.join(left, "a", "left").join(right, "b", "left").where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
+    links = links.unionByName(similar_pairs(between, rows, percent, f"{path}/between"))
     part = connected_components(links)
     members = members.join(part.select("node", F.col("component").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
     divided = members.groupBy("tile").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("tile")
-    rest = similar_pairs(pairs(members.join(divided, "tile")), full, percent, f"{path}/rest")
+    rest = similar_pairs(pairs(members.join(divided, "tile"), "others"), rows, percent, f"{path}/rest")
     part = connected_components(links.unionByName(rest))
 
     placed = (sets.select("doc_id", "n", "node").join(part, "node", "left").withColumn("component", F.coalesce("component", "node")))
@@ -253,26 +309,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough, by exact intersection.
+def similar_pairs(pairs: DataFrame, rows: DataFrame, percent: int, path: str) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough, by exact intersection; rows has the texts.
 
     Most documents are in no pair; their sets are kept out of the joins.
     """
     spark = pairs.sparkSession
-    pairs.write.parquet(f"{path}-pairs")
+    pairs.select("a", "b").write.parquet(f"{path}-pairs")
     pairs = spark.read.parquet(f"{path}-pairs")
     marks = mark_keys(pairs.select(F.explode(F.array("a", "b")).alias("node")))
 
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sets, names in document_sets(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([stored(x) for x in sets], pa.binary())], ["node", "shingles"])
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = restored(x), restored(y)
+                x, y = restored(x.as_buffer()), restored(y.as_buffer())
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    few = marked_rows(sets.select("node", "shingles"), "node", marks).dropDuplicates(["node"])
+    few = marked_rows(rows.select("text").mapInArrow(named, "node long, shingles binary").where("node is not null"), "node", marks).dropDuplicates(["node"])
     both = pairs.join(few.toDF("a", "x"), "a").join(few.toDF("b", "y"), "b")
     both.select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long").write.parquet(path)
     return spark.read.parquet(path)
