@@ -28,11 +28,11 @@ from ledgerline.sources.tables import read_table
 GRAM = 16
 #: The filter of repeated minimizers has so many bits at any size of input.
 FILTER_BITS = 27
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Different pieces sorted in one suffix array, in bytes.
-ARRAY_BYTES = 2 << 20
+ARRAY_BYTES = 1 << 19
 #: Text for which a bucket is planned.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 4 << 20
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
