@@ -28,11 +28,12 @@ from ledgerline.sources.tables import read_table
 GRAM = 16
 #: The filter of repeated minimizers has so many bits at any size of input.
 FILTER_BITS = 27
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Different pieces sorted in one suffix array, in bytes.
 ARRAY_BYTES = 1 << 19
-#: Text for which a bucket is planned.
-BUCKET_BYTES = 4 << 20
+#: Text for which a bucket is planned, and number of buckets that a task works on one after another.
+BUCKET_BYTES = 1 << 20
+TASK_BUCKETS = 32
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -158,12 +159,20 @@ def removed_ranges(rows: DataFrame, length: int, total_bytes: int) -> DataFrame:
                      pa.array([data[ranges(starts[x], counts[x] + length - 1)].tobytes() for x in parts], pa.binary())], ["bucket", "heads", "texts"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, texts = [], []
+        """One bucket after another, as rows come in their order."""
+        heads, texts, current = [], [], None
         for batch in batches:
-            heads += [np.frombuffer(x.as_buffer(), HEAD) for x in batch.column("heads")]
-            texts += [np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column("texts")]
-        if not heads:
-            return
+            for bucket, head, text in zip(batch.column("bucket").to_pylist(), batch.column("heads"), batch.column("texts")):
+                if bucket != current and heads:
+                    yield from search_bucket(heads, texts)
+                    heads, texts = [], []
+                current = bucket
+                heads.append(np.frombuffer(head.as_buffer(), HEAD).copy())
+                texts.append(np.frombuffer(text.as_buffer(), np.uint8).copy())
+        if heads:
+            yield from search_bucket(heads, texts)
+
+    def search_bucket(heads: list[np.ndarray], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         heads, text = np.concatenate(heads), np.concatenate(texts)
         texts.clear()
         begin = np.cumsum(heads["bytes"], dtype=np.int64) - heads["bytes"]
@@ -194,7 +203,8 @@ def removed_ranges(rows: DataFrame, length: int, total_bytes: int) -> DataFrame:
             done = upto
 
     kind = "bucket int, heads binary, texts binary"
-    return (rows.mapInArrow(cut, kind).repartition(buckets, "bucket").mapInArrow(search, "row long, starts array<int>, ends array<int>"))
+    tasks = buckets // TASK_BUCKETS + rows.sparkSession.sparkContext.defaultParallelism
+    return (rows.mapInArrow(cut, kind).repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(search, "row long, starts array<int>, ends array<int>"))
 
 
 def _ranges_found(heads: np.ndarray, piece: np.ndarray, first: np.ndarray, strings: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
