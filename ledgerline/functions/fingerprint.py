@@ -34,7 +34,8 @@ def hash_decimal(c: Column | str) -> Column:
 
 
 def hash_timestamp(c: Column | str) -> Column:
-    return F.date_format(col_(c), "yyyy-MM-dd HH:mm:ss")
+    """The time as stored, to the second; a time without zone doesn't depend on the session's."""
+    return F.substring(col_(c).cast("string"), 1, 19)
 
 
 def fingerprint(fields: dict[str, Column]) -> Column:

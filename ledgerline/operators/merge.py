@@ -8,6 +8,8 @@ idempotent: merging the same batch twice gives the same table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ _PRESENT = "_src_present"
 def merge_upsert(target: DataFrame | None, source: DataFrame, key: Sequence[str],
                  order: Sequence[Column | str] | None = None, null_safe: bool = False,
                  guard: Column | None = None, guarded: Sequence[str] | None = None,
-                 always: Sequence[str] = ()) -> DataFrame:
+                 always: Sequence[str] = (), keep_newer: bool = False) -> DataFrame:
     """Insert new keys and overwrite supplied columns of existing ones.
 
     * Within the batch the last row per key in ``order`` wins.
@@ -29,6 +31,9 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, key: Sequence[str]
     * ``guard`` is a predicate on the target row (columns prefixed ``t_``);
       where it holds, the ``guarded`` columns (default: every supplied column
       except ``always``) keep the target's value.
+    * With ``keep_newer`` a stored row stays as it is where it comes after the
+      batch's row in ``order`` (column names, stored in the target too), so
+      that replaying an older batch doesn't undo a correction.
     """
     if order is not None:
         source = keep_one_per_key(source, key, order, keep="last")
@@ -43,6 +48,9 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, key: Sequence[str]
         cond = c if cond is None else cond & c
     j = t.join(s, cond, "full_outer")
     present = F.coalesce(F.col("s_" + _PRESENT), F.lit(False))
+    if keep_newer:
+        at = [F.struct(*[F.col(side + c) for c in order]) for side in ("s_", "t_")]
+        present = present & F.coalesce(at[0] >= at[1], F.lit(True))
     protect = F.coalesce(guard, F.lit(False)) if guard is not None else F.lit(False)
     guarded_set = set(guarded) if guarded is not None else {c for c in source.columns if c not in always}
     out = []
@@ -51,7 +59,7 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, key: Sequence[str]
         if c in key:
             out.append(F.coalesce(F.col("s_" + c), F.col("t_" + c)).alias(c)
                        if not null_safe else
-                       F.when(present, F.col("s_" + c)).otherwise(F.col("t_" + c)).alias(c))
+                       F.when(F.col("s_" + _PRESENT), F.col("s_" + c)).otherwise(F.col("t_" + c)).alias(c))
         elif in_t and in_s:
             take_source = present & ~protect if c in guarded_set else present
             out.append(F.when(take_source, F.col("s_" + c)).otherwise(F.col("t_" + c)).alias(c))
@@ -72,7 +80,9 @@ def merge_insert_new(target: DataFrame | None, source: DataFrame, key: Sequence[
     first = keep_one_per_key(source, key, order, keep="first")
     if target is None:
         return first
-    new = first.join(target.select(*key), list(key), "left_anti")
+    stored = target.select(*[F.col(k).alias("t_" + k) for k in key])
+    known = reduce(and_, [F.col(k).eqNullSafe(F.col("t_" + k)) for k in key])  # a NULL in a key is a value like others
+    new = first.join(stored, known, "left_anti")
     return target.unionByName(new, allowMissingColumns=True)
 
 

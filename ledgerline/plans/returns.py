@@ -322,11 +322,11 @@ def ingest_returns(enriched: DataFrame, shops: DataFrame, target: DataFrame | No
     shop name, alias and site on re-import.
     """
     rows = with_return_hash(enriched).withColumn("check_lock", F.lit(0))
-    rows = fill_return_market(rows, shops)
     locked = ["platform", "shop_name_en", "shop_alias", "platform_site", "check_lock"]
-    return merge_upsert(target, rows, ["line_hash"], order=list(RETURN_SOURCE_ORDER),
-                        guard=F.coalesce(F.col("t_check_lock") == 1, F.lit(False)) if target is not None else None,
-                        guarded=locked)
+    merged = merge_upsert(target, rows, ["line_hash"], order=list(RETURN_SOURCE_ORDER),
+                          guard=F.coalesce(F.col("t_check_lock") == 1, F.lit(False)) if target is not None else None,
+                          guarded=locked)
+    return fill_return_market(merged, shops)
 
 
 INGEST_RETURN_COLUMNS = ["line_hash", "row_id", "return_doc_no", "orig_order_no", "warehouse_sku", "product_sku",

@@ -108,7 +108,7 @@ def ingest_shipments(raw: DataFrame, target: DataFrame | None = None) -> DataFra
     ones, NULLs included. Merging the same rows again changes nothing.
     """
     valid, _ = split_shipments(raw)
-    return merge_upsert(target, valid, ["line_hash"], order=list(SOURCE_ORDER))
+    return merge_upsert(target, valid, ["line_hash"], order=list(SOURCE_ORDER), keep_newer=True)
 
 
 def shipment_table(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
@@ -327,8 +327,7 @@ def derive_sku_mappings_from_tables(spark: SparkSession, root: str) -> DataFrame
     valid = clean.where(is_valid_shipment(clean)).withColumn("distribution_lev", distribution_flag("warehouse_name"))
     shops = read_table(spark, root, "shops", ["id", "platform", "platform_site", "shop_name_en",
                                               "market_region", "market_code"])
-    markets = shop_markets(shops, discover_shops(valid, shops))
-    return derive_sku_mappings(valid, markets)
+    return derive_sku_mappings(valid, shop_markets(shops))
 
 
 # ---------------------------------------------------------------- bundles
