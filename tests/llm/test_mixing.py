@@ -26,8 +26,8 @@ def test_targets_share_the_total_and_stop_at_three_passes(spark):
     assert len(out) == len(rows) and out["size"].sum() == 400
     a, b, c = out.loc[0], out.loc[100], out.loc[200]
     assert b.target == 30 and (out.loc[[100, 101, 201], "copies"] == 3).all()
-    assert a.target == pytest.approx(370 / 4) and c.target == pytest.approx(min(370 * 3 / 4, 270))
-    assert out["target"].groupby(out["source_size"]).first().sum() == pytest.approx(400, abs=10)
+    assert c.target == pytest.approx(270) and a.target == pytest.approx(100)  # 370 * 3 / 4 is too much for c; what is over goes to a
+    assert out["target"].groupby(out["source_size"]).first().sum() == pytest.approx(400)
     assert abs(out.loc[range(30), "taken"].sum() - a.target) < 10
 
 
