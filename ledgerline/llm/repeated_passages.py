@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrowtext import INVERSE, gram_hashes, mixed, powers, prefix_sums, ranges, read_columns, text_buffer, text_slices
-from ledgerline.llm.keyfilter import mark_keys, marked_rows
+from ledgerline.llm.keyfilter import chosen_batches, key_spot, mark_keys, marked_rows
 from ledgerline.llm.suffixes import permuted_common_prefixes, suffix_array
 from ledgerline.session import shared_path
 from ledgerline.sources.tables import read_table
@@ -277,9 +277,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     keyed, marks = rows.withColumn("row", row), mark_keys(spark.read.parquet(path).select("row"))
     cut = marked_rows(keyed, "row", marks).join(found, "row", "left").select("doc_id", "text", "starts", "ends")
-    whole = marked_rows(keyed, "row", marks, marked=False).select("doc_id", "text", *(F.lit(None).cast("array<int>").alias(c) for c in ("starts", "ends")))
-    out = (cut.unionByName(whole)
-           .mapInArrow(keep, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    whole = keyed.select("doc_id", "text", *(F.lit(None).cast("array<int>").alias(c) for c in ("starts", "ends")), key_spot("row").alias("spot"))
+    kind = f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    # one Python step a task, as each takes memory of its own
+    out = cut.mapInArrow(keep, kind).unionByName(whole.mapInArrow(lambda batches: keep(chosen_batches(batches, marks, marked=False)), kind))
     return out if with_text else out.drop("kept")
 
 
