@@ -97,6 +97,25 @@ def test_personal_data_is_replaced_alike_everywhere(spark):
     assert re.search(r"Mrs [A-Z][a-z]+ [A-Z][a-z]+\.$", got[0].text) and "Jane Doe" not in got[0].text
 
 
+def test_phone_numbers_of_many_formats_and_untitled_names_are_replaced(spark):
+    # the people and numbers are made up for this test
+    phones = ["415-555-0123", "+14155550123", "(415) 555-0123", "1-415-555-0123", "+33 1 23 45 67 89", "+33123456789", "0033 1 23 45 67 89", "01 23 45 67 89",
+              "+44 (0)20 7946 0958", "+442079460958", "020 7946 0958", "0171/1234567", "+49 30 1234567", "138 1234 5678", "(030) 1234567"]
+    plain = "on 01.02.2024 10:30, 2024-01-15, 12 345 678 of 1990-2000, 978-3-16-148410-0"
+    names = "Jane Doe came. Mrs Jane Doe left; Doe's friend calls her Jane, not Janet Doering."
+    rows = [*enumerate(phones), (100, plain), (101, names), (102, "Jane Doe"), (103, "415-555-0123,415-555-0124/+1 415 555 0125 12 times")]
+    got = {r.doc_id: r for r in replace_personal_data(spark.createDataFrame([(i, t, 1, "x", "y") for i, t in rows], SCHEMA)).collect()}
+    digits = {p: re.sub("[^0-9]", "", got[i].text) for i, p in enumerate(phones)}
+    for i, p in enumerate(phones):
+        assert got[i].n_replaced == 1 and got[i].text != p and re.sub("[0-9]", "0", got[i].text) == re.sub("[0-9]", "0", p), p
+    assert len({digits[p][-10:] for p in phones[:4]}) == 1 and digits["+14155550123"][0] == "1"
+    assert digits["+33 1 23 45 67 89"] == digits["+33123456789"] == digits["0033 1 23 45 67 89"][2:] and digits["+33123456789"][:2] == "33"
+    assert digits["+44 (0)20 7946 0958"] == "440" + digits["+442079460958"][2:]
+    assert got[100].text == plain and got[102].text == "Jane Doe" and got[103].n_replaced == 3 and got[103].text.endswith(" 12 times")
+    first, last = re.search(r"Mrs (\w+) (\w+) left", got[101].text).groups()
+    assert got[101].text == f"{first} {last} came. Mrs {first} {last} left; {last}'s friend calls her {first}, not Janet Doering." and last != "Doe"
+
+
 def test_languages_and_toxicity_are_told_apart_on_unseen_texts(spark):
     # invented words stand for languages and for insults
     draw = random.Random(5)
