@@ -24,11 +24,11 @@ LINE = "\r\n"
 RECORD_END = LINE * 2
 RECORDS = pa.schema([
     ("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.list_(pa.string())),
-    ("refers_to", pa.string()), ("target_uri", pa.string()), ("declared_digest", pa.string()), ("declared_bytes", pa.int64()),
+    ("refers_to", pa.string()), ("page_id", pa.string()), ("refers_to_page_id", pa.string()), ("target_uri", pa.string()), ("declared_digest", pa.string()), ("declared_bytes", pa.int64()),
     ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
 ])
-RECORDS_DDL = ("record_id string, record_type string, concurrent_to array<string>, refers_to string, target_uri string, "
-               "declared_digest string, declared_bytes long, payload_bytes long, payload_digest string, payload binary")
+RECORDS_DDL = ("record_id string, record_type string, concurrent_to array<string>, refers_to string, page_id string, refers_to_page_id string, "
+               "target_uri string, declared_digest string, declared_bytes long, payload_bytes long, payload_digest string, payload binary")
 
 
 def _record(kind: str, record_id: Column, block: Column, date: str, **headers: Column) -> Column:
@@ -43,25 +43,33 @@ def write_captures(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                    smallest_revisit: int = 1000, date: str = "2026-01-01T00:00:00Z", captures_per_file: int = 2000) -> None:
     """Write each page's request, response or revisit, and metadata record as gzipped WARC files under path.
 
-    Of equal payloads with at least smallest_revisit bytes only that of the
-    largest id is stored; the other captures revisit it. Null html is an empty
-    payload, a null url leaves out the target. Ids must be unique. An empty
-    table writes an archive without records.
+    Every row is a capture with record ids of its own; the page's id, which may
+    be null or repeated, is in the header WARC-Page-ID. Of equal payloads with
+    at least smallest_revisit bytes only that of the largest id is stored; the
+    other captures revisit it. Null html is an empty payload, a null url leaves
+    out the target. An empty table writes an archive without records.
     """
+    spark, rows_path = pages.sparkSession, shared_path(pages.sparkSession, "captures")
     rows = read_columns(pages, page_id=id_col, url=url_col, html=html_col).select(
         "page_id", F.regexp_replace("url", "[\r\n]", "%0A").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("digest", F.sha1("html")).withColumn("bytes", F.octet_length("html"))
+    # stored, as the ids are random and the records name each other
+    (rows.withColumn("capture", F.expr("uuid()")).withColumn("digest", F.sha1("html")).withColumn("bytes", F.octet_length("html"))
+     .write.option("compression", "zstd").parquet(rows_path))
+    rows = spark.read.parquet(rows_path)
     stored = (rows.where(F.col("bytes") >= smallest_revisit).groupBy("digest")
-              .agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(stored, "digest", "left").withColumn("revisit", F.coalesce(F.col("original") != F.col("page_id"), F.lit(False)))
+              .agg(F.max(F.struct("page_id", "capture")).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    rows = rows.join(stored, "digest", "left").withColumn("revisit", F.coalesce(F.col("original.capture") != F.col("capture"), F.lit(False)))
 
-    def name(role: str, of: str = "page_id") -> Column:
-        return F.concat(F.lit("<urn:capture:"), F.col(of).cast("string"), F.lit(f":{role}>"))
+    def name(role: str, of: str = "capture") -> Column:
+        return F.concat(F.lit("<urn:capture:"), F.col(of), F.lit(f":{role}>"))
+
+    def page(of: str) -> Column:
+        return F.regexp_replace(F.col(of).cast("string"), "[\r\n]", "%0A")
 
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), F.col("bytes"), F.lit(LINE * 2))
-    common = {"Target_URI": F.col("url")}
+    common = {"Target_URI": F.col("url"), "Page_ID": page("page_id")}
     answer = F.when(F.col("revisit"), _record(
-        "revisit", name("response"), http, date, Refers_To=name("response", "original"), Payload_Digest=F.concat(F.lit("sha1:"), "digest"),
+        "revisit", name("response"), http, date, Refers_To=name("response", "original.capture"), Refers_To_Page_ID=page("original.page_id"), Payload_Digest=F.concat(F.lit("sha1:"), "digest"),
         Profile=F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), **common)).otherwise(_record(
             "response", name("response"), F.concat(http, "html"), date, Payload_Digest=F.concat(F.lit("sha1:"), "digest"), **common))
     request = _record("request", name("request"), F.lit(f"GET / HTTP/1.1{LINE * 2}"), date, Concurrent_To=name("response"), **common)
@@ -98,6 +106,7 @@ def parse_records(archive, payloads: bool = False) -> Iterator[dict]:
             declared = int(sizes[0]) if sizes and sizes[0].strip().isdigit() else None
         yield {"record_id": head.get("warc-record-id"), "record_type": head["warc-type"],
                "concurrent_to": [v for k, v in pairs if k == "warc-concurrent-to"], "refers_to": head.get("warc-refers-to"),
+               "page_id": head.get("warc-page-id"), "refers_to_page_id": head.get("warc-refers-to-page-id"),
                "target_uri": head.get("warc-target-uri"), "declared_digest": head.get("warc-payload-digest"), "declared_bytes": declared,
                "payload_bytes": len(block), "payload_digest": hashlib.sha1(block).hexdigest(), "payload": block if payloads else None}
 
@@ -150,12 +159,11 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write the pages under root to an archive, read it back, and tell what it holds of each page."""
     path = shared_path(spark, "warc")
     write_captures(read_table(spark, root, "pages"), path)
-    page = F.regexp_extract(F.col("capture_id"), r"^<urn:capture:(-?\d+):", 1).cast("long")
     revisit = F.col("response.record_type") == "revisit"
     return assemble_captures(read_records(spark, path)).select(
-        page.alias("page_id"),
+        F.col("response.page_id").cast("long").alias("page_id"),
         F.when(revisit, F.col("response.declared_bytes")).otherwise(F.col("response.payload_bytes")).alias("payload_bytes"),
         F.when(revisit, F.substring_index("response.declared_digest", ":", -1)).otherwise(F.col("response.payload_digest")).alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
-        F.when(revisit, F.regexp_extract("response.refers_to", r":(-?\d+):", 1).cast("long")).alias("refers_to"),
+        F.col("response.refers_to_page_id").cast("long").alias("refers_to"),
         F.col("response.target_uri").alias("url"), "n_records")

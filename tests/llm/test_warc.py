@@ -14,13 +14,25 @@ def test_captures_come_back_exactly(spark, tmp_path):
     records = warc.read_records(spark, str(tmp_path / "w"), payloads=True)
     got = {r.capture_id: r for r in warc.assemble_captures(records).collect()}
     assert len(got) == 6 and all(r.n_records == 3 and r.request and r.metadata for r in got.values())
-    answers = {i: got[f"<urn:capture:{i}:response>"].response for i in range(1, 7)}
-    assert answers[1].record_type == "revisit" and answers[1].refers_to == "<urn:capture:2:response>"
+    answers = {int(r.response.page_id): r.response for r in got.values()}
+    assert set(answers) == set(range(1, 7))
+    assert answers[1].record_type == "revisit" and answers[1].refers_to == answers[2].record_id and answers[1].refers_to_page_id == "2"
     for i, _, html in pages[1:]:
         data = (html or "").encode()
         assert bytes(answers[i].payload) == data and answers[i].payload_digest == hashlib.sha1(data).hexdigest()
 
 
+def test_pages_without_an_id_or_with_the_same_stay_apart(spark, tmp_path):
+    long = "x" * 2000
+    pages = [(None, "u", "a"), (None, "u", "a"), (None, None, long), (7, "v", long), (7, "v", long), (7, "w", "b"), (8, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = warc.archive_pages(spark, str(tmp_path)).collect()
+    assert all(r.n_records == 3 for r in got)
+    content = lambda i, url, html: (str(i), str(url), hashlib.sha1((html or "").encode()).hexdigest())
+    assert sorted((str(r.page_id), str(r.url), r.payload_digest) for r in got) == sorted(content(*p) for p in pages)
+    assert sorted((r.record_type, r.refers_to) for r in got if r.payload_bytes == 2000) == [("response", None), ("revisit", 7), ("revisit", 7)]
+
+
 def test_links_in_either_direction_and_lone_records(spark):
     rows = [("r1", "response", ["q1"]), ("q1", "request", []), ("m1", "metadata", ["q1"]), ("q2", "request", ["lost"]), ("r3", "revisit", None)]
     frame = spark.createDataFrame(rows, "record_id string, record_type string, concurrent_to array<string>")
