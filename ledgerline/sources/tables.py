@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 TABLES = (
     "shipment_lines", "refund_lines", "return_lines", "settlement_rows", "marketplace_orders",
     "shops", "sku_master", "rate_history", "logistics_fees", "fee_rules", "owner_rules", "rent_detail",
+    "parcel_measures", "parcel_fee_bands", "ad_spend",
 )
 
 

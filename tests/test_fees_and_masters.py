@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerline.operators.dated import load_dated
-from ledgerline.plans.fees import (last_mile_band_fee, relisting_cost, relisting_rules, review_fee_rules,
+from ledgerline.plans.fees import (last_mile_band_fee, last_mile_band_fee_from_tables, relisting_cost, relisting_rules, review_fee_rules,
                                    review_fee_lines)
 from ledgerline.plans.masters import detect_master_changes, ingest_order_details, ingest_price_sheets
+from ledgerline.plans.reports import latest_ad_spend
 
 D = Decimal
 
@@ -123,6 +124,28 @@ def test_smallest_fitting_band(spark):
     assert out.count() == lines.count()
 
 
+def test_band_fees_of_measured_parcels(spark, tmp_path):
+    tables = {
+        "shipment_lines": ([(1, "fr"), (2, "FR"), (3, "FR"), (4, "FR"), (5, "FR")], "row_id long, platform_site string"),
+        "parcel_measures": ([(1, D("30"), D("50"), D("40"), 400), (2, D("30"), D("50.1"), D("40"), 400), (3, D("1"), D("1"), D("1"), 0),
+                             (4, None, D("1"), D("1"), 5)],
+                            "row_id long, length_cm decimal(8,1), width_cm decimal(8,1), height_cm decimal(8,1), weight_g int"),
+        "parcel_fee_bands": ([(2, "≤50x40x30", "FR", 500, D("3")), (1, "≤50x40x30", "FR", 500, D("9")), (3, "≤100x60x60", "FR", 500, None)],
+                             "id long, size_group string, country_code string, max_weight_g int, fee_eur decimal(18,6)")}
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows(last_mile_band_fee_from_tables(spark, str(tmp_path)), "row_id", "last_mile_fee_eur", "outcome") == [
+        (1, D("3.000000"), "priced"), (2, None, "no_fee"), (3, None, "no_band"), (4, None, "no_band"), (5, None, "no_band")]
+
+
+def test_ad_spend_counts_once_per_campaign_and_day(spark):
+    day = dt.date(2026, 1, 5)
+    ads = spark.createDataFrame([(1, day, day, "C", "EUR", D("5")), (2, dt.date(2026, 1, 6), day, "C", None, D("7")),
+                                 (3, dt.date(2026, 1, 7), day, "C", "EUR", None)],
+                                "row_id long, report_date date, spend_date date, campaign_id string, currency string, spend decimal(18,6)")
+    assert rows(latest_ad_spend(ads), "row_id", "currency", "spend") == [(2, "EUR", D("7.000000"))]
+
+
 # ---------------------------------------------------------------- master changes
 
 SHEET_COLS = ("sheet_row int, product_sku string, product_id string, category_l2 string, category_l3 string, "
