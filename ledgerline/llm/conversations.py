@@ -7,8 +7,7 @@ so that a conversation repeated a million times is walked through once.
 
 A sequence of turns is known by two 64-bit hashes, each the exclusive or of the
 hashes of its numbered turns. They are running aggregates in the order of turns,
-so that no task holds a whole conversation, and texts are left behind once the
-turns are in order.
+so that no task holds a whole conversation, and texts are left behind at once.
 """
 
 from __future__ import annotations
@@ -17,58 +16,36 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrowtext import read_columns
 from ledgerline.session import shared_path
-from ledgerline.sources.tables import read_table
 
-#: Most turns that a conversation may take over from its source.
-MOST_INHERITED = 5
 #: Conversation ids whose list is put together in one group; the list of a sequence is made of such blocks.
 ID_BLOCK = 4096
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
-def inherited_turns(conv_id: Column) -> Column:
-    """How many of its source's first turns a conversation starts with: 0 to 5, by its id's checksum."""
-    return (F.crc32(conv_id.cast("string")) % (MOST_INHERITED + 1)).cast("int")
+def numbered_turns(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per conversation and depth, from 0 (no turn) on.
 
-
-def rebuild(turns: DataFrame, source: Column | None = None, inherited: Column | None = None) -> DataFrame:
-    """Every conversation as the first turns of its source and then its own turns after as many.
-
-    turns has conv_id, turn, role and text; source and inherited are functions
-    of conv_id. Without a source, or where it has fewer turns, there are fewer.
-    Returns one row per conversation and depth, from 0 (no turn) on: conv_id,
-    depth, a and b (hashes of the turns so far), before_a and before_b (those
-    without the last turn), chars (code points of the last text) and is_last.
+    Columns: conv_id, depth, a and b (hashes of the turns so far), before_a and
+    before_b (those without the last turn), chars (code points of the last
+    text) and is_last.
     """
-    conv = F.col("conv_id")
-    source = conv - conv % 100 if source is None else source
-    inherited = inherited_turns(conv) if inherited is None else inherited
     said = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text")]
-    content = turns.where(conv.isNotNull()).select("conv_id", "turn", *(x.alias(c) for x, c in zip(said, ("role", "text"))),
-                                                   *(F.xxhash64(F.lit(seed), *said).alias(name) for seed, name in ((1, "x"), (2, "y"))),
-                                                   F.length(said[1]).cast("long").alias("chars"))
-    # turns with the same number are ordered by role and text, so that the result doesn't depend on the order of rows
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text"))
-    own = content.withColumn("place", place).drop("role", "text")
-    starts = own.where(F.col("place") <= MOST_INHERITED).select(F.col("conv_id").alias("source"), F.struct("place", "x", "y", "chars").alias("turn"))
-    starts = starts.groupBy("source").agg(F.collect_list("turn").alias("turns"))  # at most MOST_INHERITED of them
-    convs = content.select("conv_id").distinct().select("conv_id", source.alias("source"), inherited.alias("inherited"))
-    taken = (convs.where("inherited > 0").join(starts, "source").select("conv_id", "inherited", F.explode("turns").alias("turn"))
-             .where("turn.place <= inherited").select("conv_id", F.lit(1).alias("part"), "turn.*"))
-    rest = own.where(F.col("place") > inherited).select("conv_id", F.lit(2).alias("part"), "place", "x", "y", "chars")
-    root = convs.select("conv_id", F.lit(0).alias("part"), F.lit(0).alias("place"), *(F.lit(0).cast("long").alias(c) for c in ("x", "y", "chars")))
-    in_order = Window.partitionBy("conv_id").orderBy("part", "place")
-    numbered = root.unionByName(taken).unionByName(rest).withColumn("depth", (F.row_number().over(in_order) - 1).cast("long"))
+    content = turns.select("conv_id", F.lit(1).alias("part"), "turn", F.length(said[1]).cast("long").alias("chars"),
+                           *(F.xxhash64(F.lit(seed), *said).alias(name) for seed, name in ((1, "x"), (2, "y"))))
+    root = turns.select("conv_id").unionByName(ids.select("conv_id")).distinct().withColumn("part", F.lit(0))
+    rows = root.unionByName(content, allowMissingColumns=True).where("conv_id is not null")
+    in_order = Window.partitionBy("conv_id").orderBy("part", F.asc_nulls_first("turn"), "x", "y")
+    numbered = rows.withColumn("depth", (F.row_number().over(in_order) - 1).cast("long"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, part in (("a", "x"), ("b", "y")):
         numbered = numbered.withColumn(name, F.bit_xor(F.when(F.col("depth") > 0, F.xxhash64(F.col(part), "depth")).otherwise(F.lit(0))).over(so_far))
     return numbered.select("conv_id", "depth", "a", "b", F.lag("a").over(in_order).alias("before_a"), F.lag("b").over(in_order).alias("before_b"),
-                           "chars", F.lead("depth").over(in_order).isNull().alias("is_last"))
+                           F.coalesce("chars", F.lit(0)).alias("chars"), F.lead("depth").over(in_order).isNull().alias("is_last"))
 
 
 def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,41 +71,49 @@ def _digests(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(digests, pa.string())], ["a", "b", "ends_sha256"])
 
 
-def collapse(rebuilt: DataFrame) -> DataFrame:
+def collapse(numbered: DataFrame) -> DataFrame:
     """Identical conversations as one weighted sequence each: a, b, weight, first (smallest conv_id), and whether it is a leaf.
 
     A sequence that other ones go on from is no leaf.
     """
-    whole = rebuilt.where("is_last").groupBy("a", "b").agg(F.count("*").alias("weight"), F.min("conv_id").alias("first"))
-    passed = rebuilt.where("depth > 0").select(F.col("before_a").alias("a"), F.col("before_b").alias("b")).distinct()
+    whole = numbered.where("is_last").groupBy("a", "b").agg(F.count("*").alias("weight"), F.min("conv_id").alias("first"))
+    passed = numbered.where("depth > 0").select(F.col("before_a").alias("a"), F.col("before_b").alias("b")).distinct()
     leaves = whole.join(passed, ["a", "b"], "left_anti").withColumn("is_leaf", F.lit(1).cast("long"))
     return leaves.unionByName(whole.join(passed, ["a", "b"], "left_semi").withColumn("is_leaf", F.lit(0).cast("long")))
 
 
-def end_lists(rebuilt: DataFrame) -> DataFrame:
+def end_lists(numbered: DataFrame) -> DataFrame:
     """(a, b, block, ids) for the conversations that end at each sequence: their ids in order, joined with commas, in blocks."""
     block = F.floor(F.col("conv_id") / ID_BLOCK)
     ids = F.array_join(F.transform(F.sort_array(F.collect_set("conv_id")), lambda x: x.cast("string")), ",")
-    return rebuilt.where("is_last").groupBy("a", "b", block.alias("block")).agg(ids.alias("ids"))
+    return numbered.where("is_last").groupBy("a", "b", block.alias("block")).agg(ids.alias("ids"))
 
 
-def prefix_trie(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row per node, that is, per distinct beginning of the rebuilt conversations, the empty one included.
+def prefix_trie(turns: DataFrame, ids: DataFrame | None = None, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",
+                text_col: str = "text") -> DataFrame:
+    """One row per node, that is, per distinct beginning of the conversations, the empty one included.
 
     conv_id (smallest member), depth, parent_conv_id (null for the root),
-    n_convs, n_children, n_leaves, saved_tokens and ends_sha256. Null roles and
-    texts count as empty ones; rows without a conv_id take no part; a repeated
-    row is a further turn. An empty table has no nodes.
+    n_convs, n_children, n_leaves, saved_tokens (code points of texts that
+    storing each node once would save, in its whole subtree) and ends_sha256 (of
+    the sorted ids, joined with commas, of the conversations that end here).
+
+    Turns are read in the order of their numbers, null first; those with the
+    same number in an order of their own, which is the same for equal turns.
+    Null roles and texts count as empty ones; rows without a conv_id take no
+    part; a repeated row is a further turn. ids has further conversations
+    (conv_id), which may be without any turn. An empty table has no nodes.
     """
     spark = turns.sparkSession
     path = shared_path(spark, "conversations")
-    rebuild(read_columns(turns, conv_id=conv_col, turn=turn_col, role=role_col, text=text_col)).write.parquet(f"{path}/turns")
-    rebuilt = spark.read.parquet(f"{path}/turns")
-    collapse(rebuilt).write.parquet(f"{path}/sequences")
+    rows = read_columns(turns, conv_id=conv_col, turn=turn_col, role=role_col, text=text_col)
+    numbered_turns(rows, rows.limit(0) if ids is None else read_columns(ids, conv_id=conv_col)).write.parquet(f"{path}/turns")
+    numbered = spark.read.parquet(f"{path}/turns")
+    collapse(numbered).write.parquet(f"{path}/sequences")
     sequences = spark.read.parquet(f"{path}/sequences")
 
     # each sequence once, by the turns of its first conversation
-    walked = rebuilt.join(sequences.select(F.col("first").alias("conv_id"), "weight", "is_leaf"), "conv_id")
+    walked = numbered.join(sequences.select(F.col("first").alias("conv_id"), "weight", "is_leaf"), "conv_id")
     walked.write.parquet(f"{path}/walked")
     walked = spark.read.parquet(f"{path}/walked")
     nodes = walked.groupBy("a", "b").agg(
@@ -143,7 +128,7 @@ def prefix_trie(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
     below = (walked.select("a", "b", "conv_id", "depth").join(own, ["a", "b", "conv_id"], "left")
              .withColumn("saved", F.sum(F.coalesce("saved", F.lit(0))).over(onwards)).groupBy("a", "b").agg(F.sum("saved").alias("saved_tokens")))
     children = nodes.where("depth > 0").groupBy(F.col("before_a").alias("a"), F.col("before_b").alias("b")).agg(F.count("*").alias("n_children"))
-    blocks = end_lists(rebuilt).repartition("a", "b").sortWithinPartitions("a", "b", "block").select("a", "b", "ids")
+    blocks = end_lists(numbered).repartition("a", "b").sortWithinPartitions("a", "b", "block").select("a", "b", "ids")
     ends = blocks.mapInArrow(_digest_lists, "a long, b long, ends_sha256 string")
     (nodes.join(below, ["a", "b"]).join(children, ["a", "b"], "left").join(ends, ["a", "b"], "left").write.parquet(f"{path}/described"))
     described = spark.read.parquet(f"{path}/described")
@@ -154,7 +139,3 @@ def prefix_trie(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "tu
         "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0).cast("long")).alias("n_children"), "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"))
 
-
-def conversation_trie(spark: SparkSession, root: str) -> DataFrame:
-    """The prefix trie of the conversations under root."""
-    return prefix_trie(read_table(spark, root, "conversations"))

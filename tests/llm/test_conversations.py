@@ -2,28 +2,21 @@
 
 import hashlib
 import random
-import zlib
 from collections import defaultdict
 
-import pytest
-
-from ledgerline.llm.conversations import conversation_trie, prefix_trie
+from ledgerline.llm.conversations import prefix_trie
 
 COLUMNS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
 
 
-def brute_force(rows):
+def brute_force(rows, without_turns=()):
     own = defaultdict(list)
     for conv, turn, role, text in rows:
         if conv is not None:
             own[conv].append((turn is not None, turn or 0, role or "", text or ""))
-    own = {c: [x[2:] for x in sorted(turns)] for c, turns in own.items()}
-    rebuilt = {}
-    for c in own:
-        h = zlib.crc32(str(c).encode()) % 6
-        rebuilt[c] = tuple(own.get(c - c % 100, [])[:h] + own[c][h:])
+    whole = {c: tuple(x[2:] for x in sorted(turns)) for c, turns in own.items()} | dict.fromkeys(without_turns, ())
     members = defaultdict(list)
-    for c, turns in rebuilt.items():
+    for c, turns in whole.items():
         for d in range(len(turns) + 1):
             members[turns[:d]].append(c)
     children, leaves, saved = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -37,7 +30,7 @@ def brute_force(rows):
                 leaves[node[:d]] += 1
     out = []
     for node, convs in members.items():
-        ends = ",".join(str(c) for c in sorted(convs) if len(rebuilt[c]) == len(node))
+        ends = ",".join(str(c) for c in sorted(convs) if len(whole[c]) == len(node))
         out.append((min(convs), len(node), min(members[node[:-1]]) if node else None, len(convs), children[node], leaves[node], saved[node],
                     hashlib.sha256(ends.encode()).hexdigest()))
     return sorted(out, key=str)
@@ -50,19 +43,14 @@ def found(frame):
 def test_nodes_of_made_up_conversations(spark):
     draw = random.Random(4)
     rows = []
-    for c in [*range(0, 60), *range(100, 160), *range(205, 240), 9000]:  # 200 is missing, so that some take over nothing
+    for c in range(150):
         for turn in range(draw.randint(1, 7)):
-            rows.append((c, turn, draw.choice(("user", "system", None)), draw.choice(("hi", "hé", "", None, "what is it?"))))
-    rows += [(3, None, "user", "before all"), (None, 1, "user", "nobody's"), (7, 90, "u", "x" * 100_000)]
+            rows.append((c, turn, draw.choice(("user", None)), draw.choice(("hi", "hé", "", None))))
+    rows += [(3, None, "user", "before all"), (None, 1, "user", "nobody's"), (7, 90, "u", "x" * 100_000), (12, 95, "u", "again"), (12, 95, "u", "again")]
+    rows += [(c, turn, "user", "asked by many") for c in range(5000, 14000) for turn in (1, 2)]  # their ids fill several blocks
     frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     clashing = frame.selectExpr("*", "1 as depth", "2 as a", "3 as n_convs").repartition(5)
+    ids = spark.createDataFrame([(2,), (200,), (201,)], "conv_id long")
+    assert found(prefix_trie(clashing, ids)) == brute_force(rows, without_turns=(200, 201))
     assert found(prefix_trie(clashing)) == brute_force(rows)
     assert prefix_trie(frame.limit(0)).count() == 0
-
-
-@pytest.mark.parametrize("name", ["odd", "sf0.001"])
-def test_nodes_of_the_tables(spark, data_dir, name):
-    if not (data_dir / name).exists():
-        pytest.skip(f"no folder {name}")
-    rows = spark.read.parquet(str(data_dir / name / "conversations.parquet")).select("conv_id", "turn", "role", "text")
-    assert found(conversation_trie(spark, str(data_dir / name))) == brute_force([tuple(r) for r in rows.collect()])
