@@ -13,6 +13,7 @@ from ledgerline.functions.times import TS_TEXT, parse_timestamp_text
 from ledgerline.operators.broadcast import broadcast_if_small
 from ledgerline.operators.merge import merge_upsert
 from ledgerline.plans.shipments import conform_shipments, is_valid_shipment
+from ledgerline.session import shared_path
 from ledgerline.sources.tables import read_table
 
 DEFECT_HEADER = "不良品"  # header of the defect note: defective item
@@ -223,9 +224,8 @@ def fill_return_market(enriched: DataFrame, shops: DataFrame, only_blank: bool =
             base = base.withColumn(c, F.lit(None).cast("string"))
     j = join_shop(base, shops, ["market_region", "market_code"])
     blank = ~not_blank("market_region") if only_blank else F.lit(True)
-    return (j.withColumn("market_region", F.when(blank, F.col("shop_market_region")).otherwise(F.col("market_region")))
-            .withColumn("market_code", F.when(blank, F.col("shop_market_code")).otherwise(F.col("market_code")))
-            .drop("shop_id", "shop_market_region", "shop_market_code"))
+    filled = {c: F.when(blank, F.col("shop_" + c)).otherwise(F.col(c)) for c in ("market_region", "market_code")}
+    return j.withColumns(filled).drop("shop_id", "shop_market_region", "shop_market_code")  # both go by the region as it was
 
 
 def fill_return_market_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -329,6 +329,55 @@ def ingest_returns(enriched: DataFrame, shops: DataFrame, target: DataFrame | No
     return fill_return_market(merged, shops)
 
 
+REPAIRED_COLUMNS = ("platform", "shop_name_en", "shop_alias", "platform_site", "sales_owner", "check_lock")
+
+
+def apply_shop_repairs(stored: DataFrame, shops: DataFrame) -> DataFrame:
+    """New state of the returns table: the shop cells that ``repair_return_shops`` proposes filled in, and those rows locked.
+
+    The lock keeps their shop through later imports. Repairing again changes
+    nothing, as a repaired row has a platform and no longer qualifies.
+    """
+    proposed = repair_return_shops(stored, shops).where("check_lock = 1")
+    fills = {c: F.col("n_" + c) for c in REPAIRED_COLUMNS if c in proposed.columns}
+    j = stored.join(proposed.select("row_id", *[F.col(c).alias("n_" + c) for c in fills]), "row_id", "left")
+    repaired = F.coalesce(F.col("n_check_lock") == 1, F.lit(False))
+    kept = [F.when(repaired, fills[c]).otherwise(F.col(c)).alias(c) if c in fills else F.col(c) for c in stored.columns]
+    new = [fills[c].alias(c) for c in fills if c not in stored.columns]
+    return j.select(*kept, *new)
+
+
+def unknown_shops(stored: DataFrame, shops: DataFrame) -> DataFrame:
+    """Returns whose shop name is in no shop of the master, so that they can't be repaired, counted by name."""
+    missing = repair_return_shops(stored, shops).where("reason = 'no_shop'").select("row_id")
+    return stored.join(missing, "row_id").groupBy("shop_name_en").agg(F.count("*").alias("returns"), F.max("row_id").alias("newest_row_id"))
+
+
+def repair_stored_returns(enriched: DataFrame, shops: DataFrame, folder: str) -> DataFrame:
+    """Import returns into an empty table under ``folder``, repair their shops, and import the same rows again.
+
+    Each state is written before the next starts from it, with a report of the
+    shop names that no shop has. Locked rows come through the second import
+    with their repaired shop, and take their market from it.
+    """
+    spark = enriched.sparkSession
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    enriched = written(enriched, "enriched")
+    imported = written(ingest_returns(enriched, shops), "imported")
+    repaired = written(apply_shop_repairs(imported, shops), "repaired")
+    written(unknown_shops(imported, shops), "unknown-shops")
+    return written(ingest_returns(enriched, shops, repaired), "returns")
+
+
+def apply_return_repairs_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    table = repair_stored_returns(enriched_returns(spark, root), read_table(spark, root, "shops"), shared_path(spark, "returns"))
+    return table.select("line_hash", "row_id", "platform", "shop_name_en", "shop_alias", "platform_site", "market_region", "market_code", "check_lock")
+
+
 INGEST_RETURN_COLUMNS = ["line_hash", "row_id", "return_doc_no", "orig_order_no", "warehouse_sku", "product_sku",
                          "platform", "shop_name_en", "platform_site", "market_region", "market_code"]
 

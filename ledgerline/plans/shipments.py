@@ -64,14 +64,9 @@ def conform_shipments(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
-def shipment_line_hash(clean: DataFrame) -> Column:
-    """Fingerprint of a conformed shipment row (blank ref_no counts as null)."""
-    return fingerprint({f: hash_text(F.col(f)) for f in HASH_FIELDS})
-
-
 def with_line_hash(clean: DataFrame) -> DataFrame:
-    """Conformed shipment rows with their ``line_hash``."""
-    return add_fingerprint(clean, "line_hash", {f: hash_text(F.col(f)) for f in HASH_FIELDS})
+    """Conformed shipment rows with their ``line_hash``; blank ref_no counts as null, and text isn't trimmed again where it was cut."""
+    return add_fingerprint(clean, "line_hash", {f: F.nullif(F.col(f), F.lit("")) for f in HASH_FIELDS})
 
 
 def is_valid_shipment(clean: DataFrame) -> Column:
@@ -432,11 +427,15 @@ FINGERPRINT_SHIPMENTS_SQL = f"""
 SELECT row_id, sha256(json_object({_JSON_ARGS})::VARCHAR) AS line_hash FROM shipment_lines
 """
 
+# The shipment rows that have an order number and a SKU, with their fingerprint.
+VALID_SHIPMENTS_SQL = f"""
+SELECT *, sha256(json_object({_JSON_ARGS})::VARCHAR) AS line_hash FROM shipment_lines
+WHERE {sql_clean('order_no', 128)} IS NOT NULL AND {sql_clean('warehouse_sku', 128)} IS NOT NULL
+"""
+
 # The shipment table: the last valid row per fingerprint in source order.
 INGEST_SHIPMENTS_SQL = f"""
-WITH v AS (
-  SELECT *, sha256(json_object({_JSON_ARGS})::VARCHAR) AS line_hash FROM shipment_lines
-  WHERE {sql_clean('order_no', 128)} IS NOT NULL AND {sql_clean('warehouse_sku', 128)} IS NOT NULL)
+WITH v AS ({VALID_SHIPMENTS_SQL})
 SELECT line_hash, row_id, import_batch, {sql_clean('order_no', 128)} AS order_no,
        coalesce({sql_clean('ref_no', 128)}, '') AS ref_no, {sql_clean('platform', 64)} AS platform,
        {sql_clean('platform_site', 64)} AS platform_site, {sql_clean('shop_name_en', 128)} AS shop_name_en,
