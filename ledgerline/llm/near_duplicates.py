@@ -9,10 +9,12 @@ in shingles, which bounds the overlap from above. What is left is compared
 exactly, as sorted arrays.
 
 Only whether documents are connected matters. Of the links of one spanning
-forest per tile, the closest of each document is therefore checked first, then
-those between documents not connected yet, and last every other pair of such
-documents that the bitmaps allow. Sets are larger than their texts, so that they
-are worked out again where they are needed, not stored.
+forest per tile, the closest of each document is therefore checked first. What
+may still be linked to another part is then gathered in clusters, so that each
+document's set is sent to one place, and every pair that the bitmaps allow is
+compared there; parts are joined at once, which gives no more links than there
+are documents. Sets are larger than their texts, so that they are worked out
+again where they are needed, not stored.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import mixed, read_columns, shingle_sets, text_slices
+from ledgerline.llm.arrowtext import mixed, ranges, read_columns, shingle_sets, text_slices
 from ledgerline.llm.graph import connected_components
 from ledgerline.llm.keyfilter import mark_keys, marked_rows
 from ledgerline.session import shared_path
@@ -145,15 +147,12 @@ def bound_holds(apart: np.ndarray, x: np.ndarray, y: np.ndarray, percent: int) -
     return (apart * (100 + percent) <= (x + y) * (100 - percent)) & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
 
 
-def tile_links(sizes: np.ndarray, maps: list[bytes], parts: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of places in a tile, sorted by size, that sizes and bitmaps allow, and in how many bits they differ.
+def allowed_pairs(sizes: np.ndarray, maps: list[bytes], parts: np.ndarray | None, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each place in a tile, sorted by size: the places before it that sizes and bitmaps allow, and in how many bits they differ.
 
-    Without parts these are a spanning forest, made of the closest pairs; with
-    parts, all pairs between different parts.
+    With parts, only places of another part.
     """
-    own = np.arange(len(sizes))
     widths, begin, matrices = same_width(maps)
-    left, right, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i in range(1, len(sizes)):
         others = np.arange(np.searchsorted(sizes[:i] * 100, percent * sizes[i]), i)
         if parts is not None:
@@ -164,62 +163,123 @@ def tile_links(sizes: np.ndarray, maps: list[bytes], parts: np.ndarray | None, p
         known, shift = matrices[int(widths[others[0]])], begin[others[0]]
         apart = np.bitwise_count(known[others - shift] ^ known[i - shift]).sum(1, dtype=np.int64)
         close = bound_holds(apart, sizes[others], sizes[i], percent)
-        found, apart = others[close], apart[close]
-        if parts is None and len(found):
-            order = np.argsort(apart / (sizes[found] + sizes[i]), kind="stable")
-            found, apart = found[order], apart[order]
-            known, firsts = np.unique(own[found], return_index=True)
-            found, apart = found[firsts], apart[firsts]
-            own[:i][np.isin(own[:i], known)] = i
+        if close.any():
+            yield i, others[close], apart[close]
+
+
+def tile_links(sizes: np.ndarray, maps: list[bytes], parts: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A spanning forest of the allowed pairs of places, made of the closest ones, and in how many bits they differ."""
+    own = np.arange(len(sizes))
+    left, right, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i, found, apart in allowed_pairs(sizes, maps, parts, percent):
+        order = np.argsort(apart / (sizes[found] + sizes[i]), kind="stable")
+        found, apart = found[order], apart[order]
+        known, firsts = np.unique(own[found], return_index=True)
+        found, apart = found[firsts], apart[firsts]
+        own[:i][np.isin(own[:i], known)] = i
         left.append(found)
         right.append(np.full(len(found), i))
         bits.append(apart)
     return np.concatenate(left), np.concatenate(right), np.concatenate(bits)
 
 
-def compare_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) that the bitmaps allow, a being first in order of size, and how far apart they are; from rows sorted by tile and size."""
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        node, sizes, tile = (rows[c].to_numpy() for c in ("node", "n", "tile"))
-        parts = rows["part"].to_numpy() if "part" in rows.column_names else None
-        maps = rows["bitmap"].to_pylist()
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(tile) != 0)))
-        lengths = np.diff(np.append(starts, len(rows)))
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, sorted by tile, in tables that hold whole tiles each."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        tile = batch.column("tile").to_numpy()
+        if held and held[-1].column("tile")[-1].as_py() != tile[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        last = int(np.flatnonzero(tile != tile[-1])[-1]) + 1 if tile[0] != tile[-1] else 0
+        if last:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))  # the last tile may go on in the next batch
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def tile_bounds(rows: pa.Table) -> np.ndarray:
+    """Where each tile of a table begins, and the end of the last."""
+    return np.concatenate(([0], np.flatnonzero(np.diff(rows["tile"].to_numpy())) + 1, [len(rows)]))
+
+
+def link_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """A forest of pairs (a, b) for each tile, a being first in order of size, and how far apart they are; from rows sorted by tile and size.
+
+    If the rows have a part, only pairs between different ones count.
+    """
+    for rows in whole_tiles(batches):
+        part = rows["part"].to_numpy() if "part" in rows.column_names else None
+        node, sizes, maps = rows["node"].to_numpy(), rows["n"].to_numpy(), rows["bitmap"].to_pylist()
+        bounds = tile_bounds(rows)
+        starts, lengths = bounds[:-1], np.diff(bounds)
         widths = np.array([len(x) // 8 for x in maps])
         left, right, bits = [], [], []
         alike = (lengths == 2) & (widths[starts] == widths[starts + lengths - 1])
-        for width in np.unique(widths[starts[alike]]):
+        for width in np.unique(widths[starts[alike]]):  # most tiles are pairs, which are compared all at once
             first = starts[alike & (widths[starts] == width)]
             flat = np.frombuffer(b"".join([maps[i] + maps[i + 1] for i in first]), np.uint64).reshape(-1, 2, width)
             apart = np.bitwise_count(flat[:, 0] ^ flat[:, 1]).sum(1, dtype=np.int64)
             close = bound_holds(apart, sizes[first], sizes[first + 1], percent)
-            if parts is not None:
-                close &= parts[first] != parts[first + 1]
+            if part is not None:
+                close &= part[first] != part[first + 1]
             left.append(first[close])
             right.append(first[close] + 1)
             bits.append(apart[close])
-        others = ~alike
-        for start, length in zip(starts[others], lengths[others]):
+        for start, length in zip(starts[~alike], lengths[~alike]):
             end = start + length
-            a, b, apart = tile_links(sizes[start:end], maps[start:end], None if parts is None else parts[start:end], percent)
+            a, b, apart = tile_links(sizes[start:end], maps[start:end], None if part is None else part[start:end], percent)
             left.append(a + start)
             right.append(b + start)
             bits.append(apart)
         a, b = np.concatenate(left).astype(np.int64), np.concatenate(right).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array(np.concatenate(bits) / (sizes[a] + sizes[b]))], ["a", "b", "apart"])
-
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = rows if held is None else pa.concat_tables([held, rows])
-        if len(rows):
-            tile = rows["tile"].to_numpy()
-            last = int(np.flatnonzero(tile != tile[-1])[-1]) + 1 if tile[0] != tile[-1] else 0
-            held = rows.slice(last)  # the last tile may go on in the next batch
-            if last:
-                yield links(rows.slice(0, last))
-    if held is not None and len(held):
-        yield links(held)
+        yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array(np.concatenate(bits) / (sizes[a] + sizes[b]))], ["a", "b", "apart"])
+
+
+def join_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The links (a, b) that join two parts of a tile, by exact intersection of the sets; from rows sorted by tile and size."""
+    for rows in whole_tiles(batches):
+        node, part, shingles = rows["node"].to_numpy(), rows["part"].to_numpy(), rows["shingles"]
+        bounds = tile_bounds(rows)
+        pairs = [[a + start, b + start] for start, end in zip(bounds[:-1], bounds[1:])
+                 for a, b in joining_links([restored(x.as_buffer()) for x in shingles.slice(start, end - start)], part[start:end], percent)]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
+
+
+def joining_links(sets: list[np.ndarray], parts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets, in order of size, that join one part to another; parts joined before count as one."""
+    sizes = np.array([len(x) for x in sets])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    _, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    inside, parts = np.zeros(int(ids.max()) + 1, bool), np.unique(parts, return_inverse=True)[1]
+    for i, others, _ in allowed_pairs(sizes, [bitmap(x) for x in sets], parts, percent):
+        own = ids[starts[i]:starts[i + 1]]
+        inside[own] = True
+        common = np.add.reduceat(inside[ids[ranges(starts[others], sizes[others])]], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        inside[own] = False
+        similar = others[100 * common >= percent * (sizes[others] + sizes[i] - common)]
+        joined, at = np.unique(parts[similar], return_index=True)
+        yield from ((int(a), i) for a in similar[at])
+        parts[np.isin(parts, joined)] = parts[i]  # the pairs still to come are chosen by these
+
+
+def in_blocks(rows: DataFrame, percent: int, most: int = TASK_ENTRIES) -> DataFrame:
+    """(tile, node, n, part) from (cluster, node, n, part): a tile for each cluster, and several for one with more shingles than a task compares at once.
+
+    Such a cluster is cut into blocks in order of size, and blocks whose sets can be similar enough meet two by two.
+    """
+    before = F.sum("n").over(Window.partitionBy("cluster").orderBy("n", "node")) - F.col("n")
+    rows = rows.withColumn("block", F.floor(before / most))
+    blocks = rows.groupBy("cluster", "block").agg(F.min("n").alias("least"), F.max("n").alias("greatest"))
+    other = blocks.toDF("cluster", "later", "later_least", "later_greatest")
+    meeting = blocks.join(other, "cluster").where((F.col("block") <= F.col("later")) & (100 * F.col("greatest") >= percent * F.col("later_least")))
+    places = meeting.select("cluster", F.explode(F.array_distinct(F.array("block", "later"))).alias("own"), F.xxhash64("cluster", "block", "later").alias("tile"))
+    return rows.join(places.withColumnRenamed("own", "block"), ["cluster", "block"]).select("tile", "node", "n", "part")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
@@ -286,22 +346,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members.join(full.select("node", "n", "bitmap").dropDuplicates(["node"]), "node").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
-    def pairs(members: DataFrame, name: str) -> DataFrame:
-        (members.repartition("tile").sortWithinPartitions("tile", "n", "node")
-         .mapInArrow(lambda batches: compare_tiles(batches, percent), "a long, b long, apart double").distinct().write.parquet(f"{path}/{name}"))
-        return spark.read.parquet(f"{path}/{name}")
+    def by_tile(rows: DataFrame) -> DataFrame:
+        return rows.repartition("tile").sortWithinPartitions("tile", "n", "node")
 
-    forest = pairs(members, "forest")
+    (by_tile(members).mapInArrow(lambda batches: link_tiles(batches, percent), "a long, b long, apart double").distinct()
+     .write.parquet(f"{path}/forest"))
+    forest = spark.read.parquet(f"{path}/forest")
     links = similar_pairs(forest.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")), rows, percent, f"{path}/closest")
     part = connected_components(links)
-    left, right = part.toDF("a", "part_a"), part.toDF("b", "part_b")
-    between = forest.join(left, "a", "left").join(right, "b", "left").where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
-    links = links.unionByName(similar_pairs(between, rows, percent, f"{path}/between"))
-    part = connected_components(links)
     members = members.join(part.select("node", F.col("component").alias("part")), "node", "left").withColumn("part", F.coalesce("part", "node"))
     divided = members.groupBy("tile").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most").select("tile")
-    rest = similar_pairs(pairs(members.join(divided, "tile"), "others"), rows, percent, f"{path}/rest")
-    part = connected_components(links.unionByName(rest))
+    (by_tile(members.join(divided, "tile")).mapInArrow(lambda batches: link_tiles(batches, percent), "a long, b long, apart double").select("a", "b").distinct()
+     .write.parquet(f"{path}/open"))
+    cluster = connected_components(spark.read.parquet(f"{path}/open")).withColumnRenamed("component", "cluster")
+    still = cluster.join(members.select("node", "n", "part").distinct(), "node")
+    in_blocks(still, percent).write.parquet(f"{path}/clusters")
+    still = spark.read.parquet(f"{path}/clusters")
+    (by_tile(still.join(sets_of(rows, still.select("node").distinct()), "node")).mapInArrow(lambda batches: join_parts(batches, percent), "a long, b long")
+     .distinct().write.parquet(f"{path}/rest"))
+    part = connected_components(links.unionByName(spark.read.parquet(f"{path}/rest")))
 
     placed = (sets.select("doc_id", "n", "node").join(part, "node", "left").withColumn("component", F.coalesce("component", "node")))
     names = placed.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size")).where("size > 1")
@@ -309,21 +372,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def similar_pairs(pairs: DataFrame, rows: DataFrame, percent: int, path: str) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough, by exact intersection; rows has the texts.
-
-    Most documents are in no pair; their sets are kept out of the joins.
-    """
-    spark = pairs.sparkSession
-    pairs.select("a", "b").write.parquet(f"{path}-pairs")
-    pairs = spark.read.parquet(f"{path}-pairs")
-    marks = mark_keys(pairs.select(F.explode(F.array("a", "b")).alias("node")))
-
+def sets_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles) of the given nodes, from the texts; most documents are in no pair, and their sets are kept out of the shuffle."""
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, sets, names in document_sets(batch.column("text")):
                 yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([stored(x) for x in sets], pa.binary())], ["node", "shingles"])
 
+    found = rows.select("text").mapInArrow(named, "node long, shingles binary").where("node is not null")
+    return marked_rows(found, "node", mark_keys(nodes)).dropDuplicates(["node"])
+
+
+def similar_pairs(pairs: DataFrame, rows: DataFrame, percent: int, path: str) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar enough, by exact intersection; rows has the texts."""
+    spark = pairs.sparkSession
+    pairs.select("a", "b").write.parquet(f"{path}-pairs")
+    pairs = spark.read.parquet(f"{path}-pairs")
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -333,7 +398,7 @@ def similar_pairs(pairs: DataFrame, rows: DataFrame, percent: int, path: str) ->
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    few = marked_rows(rows.select("text").mapInArrow(named, "node long, shingles binary").where("node is not null"), "node", marks).dropDuplicates(["node"])
+    few = sets_of(rows, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     both = pairs.join(few.toDF("a", "x"), "a").join(few.toDF("b", "y"), "b")
     both.select("a", "b", "x", "y").mapInArrow(intersect, "a long, b long").write.parquet(path)
     return spark.read.parquet(path)

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline.llm.decontamination import benchmark_matches, drop_leaks
 from ledgerline.llm.language import identify_language, learn_dictionaries
-from ledgerline.llm.near_duplicates import keep_one_of_each_group, near_duplicates
+from ledgerline.llm.near_duplicates import in_blocks, keep_one_of_each_group, near_duplicates
 from ledgerline.llm.personal import replace_personal_data
 from ledgerline.llm.repeated_passages import remove_repeated_passages
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
@@ -42,12 +42,12 @@ def components(texts):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
-    least = list(range(len(texts)))
-    for _ in texts:
-        for i, x in enumerate(sets):
-            for j, y in enumerate(sets[:i]):
-                if x and 100 * len(x & y) >= 75 * len(x | y):
-                    least[i] = least[j] = min(least[i], least[j])
+    links = [(i, j) for i, x in enumerate(sets) for j, y in enumerate(sets[:i]) if x and 100 * len(x & y) >= 75 * len(x | y)]
+    least, before = list(range(len(texts))), None
+    while least != before:
+        before = list(least)
+        for i, j in links:
+            least[i] = least[j] = min(least[i], least[j])
     return sets, least
 
 
@@ -59,6 +59,33 @@ def test_near_duplicates(docs, texts):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(least))
 
 
+def test_many_documents_about_as_similar_as_the_threshold(spark):
+    # each shares most of one text, so that all meet, and only some pairs are similar enough
+    draw = random.Random(1)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(12), draw.choice((2, 3, 3, 3))):
+            words[at * 10 + 5] = f"x{draw.randrange(30)}"
+        texts.append(" ".join(words))
+    _, least = components(texts)
+    assert len(set(least)) == 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.component_id for r in sorted(near_duplicates(docs).collect(), key=lambda r: r.doc_id)] == least
+
+
+def test_large_clusters_are_compared_in_blocks(spark):
+    sizes = [10] * 6 + [12] * 5 + [40] * 3
+    rows = spark.createDataFrame([(c, 100 * c + i, n, i) for c in (1, 2) for i, n in enumerate(sizes)], "cluster long, node long, n long, part long")
+    tiles = {}
+    for r in in_blocks(rows, 75, most=30).collect():
+        tiles.setdefault(r.tile, set()).add(r.node)
+    met = {(a, b) for nodes in tiles.values() for a in nodes for b in nodes}
+    assert all((c + a, c + b) in met for c in (100, 200) for a, m in enumerate(sizes) for b, n in enumerate(sizes) if 4 * min(m, n) >= 3 * max(m, n))
+    assert not any(a // 100 != b // 100 for a, b in met) and in_blocks(rows, 75).select("tile").distinct().count() == 2
+
+
 def test_repeated_passages(docs, texts):
     data = [(t or "").encode() for t in texts]
     first = {}
