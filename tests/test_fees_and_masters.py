@@ -9,7 +9,9 @@ from ledgerline.operators.dated import load_dated
 from ledgerline.plans.fees import (last_mile_band_fee, last_mile_band_fee_from_tables, relisting_cost, relisting_rules, review_fee_rules,
                                    review_fee_lines)
 from ledgerline.plans.masters import detect_master_changes, ingest_order_details, ingest_price_sheets
-from ledgerline.plans.reports import latest_ad_spend
+from ledgerline.plans.ads import ad_fees_by_sku, ad_spend_eur
+from ledgerline.plans.profit import TARIFF_RATE_COLUMNS
+from ledgerline.plans.tariffs import compare_tariff_sources
 
 D = Decimal
 
@@ -138,12 +140,30 @@ def test_band_fees_of_measured_parcels(spark, tmp_path):
         (1, D("3.000000"), "priced"), (2, None, "no_fee"), (3, None, "no_band"), (4, None, "no_band"), (5, None, "no_band")]
 
 
-def test_ad_spend_counts_once_per_campaign_and_day(spark):
-    day = dt.date(2026, 1, 5)
-    ads = spark.createDataFrame([(1, day, day, "C", "EUR", D("5")), (2, dt.date(2026, 1, 6), day, "C", None, D("7")),
-                                 (3, dt.date(2026, 1, 7), day, "C", "EUR", None)],
-                                "row_id long, report_date date, spend_date date, campaign_id string, currency string, spend decimal(18,6)")
-    assert rows(latest_ad_spend(ads), "row_id", "currency", "spend") == [(2, "EUR", D("7.000000"))]
+def test_the_last_report_of_a_day_counts_and_shares_go_by_product(spark):
+    def day(n):
+        return dt.date(2026, 1, n)
+
+    ads = spark.createDataFrame(
+        [(1, day(5), day(5), "C", " amazon", "de", "A ", "EUR", D("5")), (2, day(6), day(5), "C", "amazon", "DE", "A", "usd", D("7")),
+         (3, day(5), day(6), "C", "amazon", "DE", "A", "EUR", D("9")), (4, day(7), day(6), "C", "amazon", "DE", "A", "EUR", None),
+         (5, day(5), day(5), "E", "otto", "DE", "A", "EUR", D("1")), (6, day(5), day(5), "F", None, " ", None, "EUR", D("2")), (7, day(5), day(5), "G", "otto", "FR", "B", "XXX", D("2"))],
+        "row_id long, report_date date, spend_date date, campaign_id string, platform string, platform_site string, sku string, currency string, spend decimal(18,6)")
+    rates = spark.createDataFrame([(1, "USD", "EUR", "multiply", D("0.5"), day(1), None)],
+                                  "id long, currency_from string, currency_to string, rate_type string, rate decimal(10,6), effective_date date, expired_date date")
+    sales = spark.createDataFrame([(day(1), "A", "DE", D("18")), (day(1), None, None, D("5")), (day(1), "Z", "DE", D("5"))],
+                                  "month date, product_sku string, site string, platform_sales decimal(28,6)")
+    got = {tuple(float(x) if isinstance(x, D) else x for x in r[1:]) for r in ad_fees_by_sku(ad_spend_eur(ads, rates), sales).collect()}
+    assert got == {("A", "DE", 3.5, 1.0, 4.5, 18.0, 0.25), (None, None, 0.0, 2.0, 2.0, None, None), ("B", "FR", 0.0, 0.0, 0.0, 0.0, None)}
+
+
+def test_tariff_sources_differ_only_where_the_table_has_its_own_column(spark):
+    lines = spark.createDataFrame([(site, sku, qty, lev) for site in ("US", "gb", "DE", "CA", "AU", "JP") for sku, qty, lev in (("S-nw", 73, 0), ("S", None, 0), ("S", 5, 1), ("T", 1, 0))],
+                                  "platform_site string, warehouse_sku string, shipped_qty int, distribution_lev int").selectExpr("*", "'' as shop_alias", "'' as warehouse_name")
+    rates = dict(zip(TARIFF_RATE_COLUMNS, (1, 2, 3, 4, None, 5, 6, 7, 8, 9)))
+    tariffs = spark.createDataFrame([("S", *(None if v is None else D(v) for v in rates.values()))], "product_sku string, " + ", ".join(f"{c} decimal(18,6)" for c in rates))
+    got = {r.market: tuple(x if x is None else int(x) for x in r[2:]) for r in compare_tariff_sources(lines, tariffs).collect()}
+    assert got == {"US": (1, 20, 20, 60, 60), "UK": (1, 30, 30, 70, 70), "EU": (1, 10, 10, 50, 50), "CA": (1, 10, 40, 50, 80), "AU": (1, 10, 10, 50, 80), "JP": (1, 10, None, 50, 90)}
 
 
 # ---------------------------------------------------------------- master changes
