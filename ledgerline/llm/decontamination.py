@@ -3,7 +3,8 @@
 If an item occurs in a text with at most e edits, the two share a minimum number
 of character q-grams, all near one diagonal (q-gram lemma). Shared q-grams are
 counted in overlapping bands of diagonals, and only where a band has enough of
-them is the region aligned with the item, within the band.
+them is the region aligned with the item, within the band. Short items have too
+few q-grams for that, and are looked for as they are, as whole words.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ from ledgerline.sources.tables import read_table
 GRAM = 12
 #: Edits allowed, as a share of the item's length.
 EDIT_SHARE = 0.05
-#: Shorter items can't be told from ordinary wording and never match.
-SHORTEST_ITEM = 30
+#: Shorter items, in bytes, match only without edits and as whole words.
+SHORTEST_EDITED = 30
 #: Items are looked for in blocks of so many bytes, so that an index of them fits every task.
 BLOCK_BYTES = 8 << 20
+#: Fewest diagonals in a band; items that may stray further have wider bands.
 BAND = 64
+#: Shared q-grams counted at once, which bounds the memory for texts that repeat parts of many items.
+COUNTED_AT_ONCE = 1 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+IN_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
 def edits_at_most(item: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple[int, int]:
@@ -58,8 +63,13 @@ class ItemIndex:
 
     def __init__(self, ids: pa.Array, texts: list[bytes]):
         self.ids, self.texts = ids, [LOWER[np.frombuffer(text, np.uint8)] for text in texts]
-        hashes, items, places = [], [], []
+        hashes, items, places = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
+        self.short: dict[int, dict[int, list[int]]] = {}  # by length and hash
         for i, text in enumerate(self.texts):
+            if len(text) < SHORTEST_EDITED:
+                whole = int(gram_hashes(prefix_sums(text, BYTE_VALUES), len(text))[0])
+                self.short.setdefault(len(text), {}).setdefault(whole, []).append(i)
+                continue
             grams = gram_hashes(prefix_sums(text, BYTE_VALUES), GRAM)
             hashes.append(grams)
             items.append(np.full(len(grams), i))
@@ -74,6 +84,29 @@ class ItemIndex:
         lengths = np.array([len(text) for text in self.texts])
         self.needed = lengths + 1 - GRAM * ((EDIT_SHARE * lengths).astype(int) + 1)
         self.slack = (EDIT_SHARE * lengths).astype(int)
+        self.width = np.maximum(BAND, 2 * self.slack + 1)  # so that a match lies in two bands at most
+
+    def short_matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """As matches, for the short items: the first place in each document where an item stands as whole words."""
+        if not self.short:
+            return
+        lower, sums = LOWER[data], prefix_sums(data, LOWER_VALUES)
+        inside = np.concatenate(([False], IN_WORD[data], [False]))
+        for length, items in self.short.items():
+            if length > len(data):
+                continue
+            grams = gram_hashes(sums, length)
+            at = np.flatnonzero(np.isin(grams, np.fromiter(items, np.uint64)))
+            doc = np.searchsorted(offsets, at, "right") - 1
+            begins = (at == offsets[doc]) | ~inside[at] | ~inside[at + 1]
+            ends = (at + length == offsets[doc + 1]) | ~inside[at + length] | ~inside[at + length + 1]
+            fits = begins & ends & (at + length <= offsets[doc + 1])
+            at, doc = at[fits], doc[fits]
+            pairs = np.stack((doc.astype(np.uint64), grams[at]), axis=1)
+            for i in np.unique(pairs, axis=0, return_index=True)[1]:
+                for item in items[int(grams[at[i]])]:
+                    if np.array_equal(lower[at[i]:at[i] + length], self.texts[item]):
+                        yield int(doc[i]), item, 0, int(at[i] - offsets[doc[i]] + length)
 
     def regions(self, data: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int, int]]:
         """(document, item, band) wherever a band has enough shared q-grams."""
@@ -85,25 +118,34 @@ class ItemIndex:
         if not len(at):
             return set()
         n = self.counts[key]
+        steps = np.cumsum(n) // COUNTED_AT_ONCE
+        bands, counts = zip(*(self.shared_grams(at[part], key[part], offsets) for part in
+                              np.split(np.arange(len(at)), np.flatnonzero(np.diff(steps)) + 1)))
+        bands, back = np.unique(np.concatenate(bands), axis=0, return_inverse=True)
+        total = np.bincount(back.ravel(), np.concatenate(counts))
+        return {tuple(map(int, band)) for band in bands[total >= self.needed[bands[:, 1]]]}
+
+    def shared_grams(self, at: np.ndarray, key: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(document, item, band) of the known q-grams at these places, and how many each has."""
+        n = self.counts[key]
         entry = np.repeat(self.first[key] - np.cumsum(n) + n, n) + np.arange(n.sum())
         at, item = np.repeat(at, n), self.items[entry]
         doc = np.searchsorted(offsets, at, "right") - 1
-        diagonal = at - offsets[doc] - self.places[entry] + BAND * 1024  # an item may begin before the text does
-        band, beyond = np.divmod(diagonal, BAND)
+        band, beyond = np.divmod(at - offsets[doc] - self.places[entry], self.width[item])
         shared = beyond <= 2 * self.slack[item]  # bands overlap, so that no match is split between two
         doc, item, band = (np.concatenate((x, y[shared])) for x, y in ((doc, doc), (item, item), (band, band - 1)))
         order = np.lexsort((band, item, doc))
-        doc, item, band = doc[order], item[order], band[order]
-        new = np.flatnonzero(np.concatenate(([True], (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(band) != 0))))
-        enough = new[np.diff(np.append(new, len(doc))) >= self.needed[item[new]]]
-        return {(int(doc[i]), int(item[i]), int(band[i]) - 1024) for i in enough}
+        found = np.stack((doc, item, band), axis=1)[order]
+        new = np.flatnonzero(np.concatenate(([True], (np.diff(found, axis=0) != 0).any(axis=1))))
+        return found[new], np.diff(np.append(new, len(found)))
 
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(document, item, edits, end) of each item's closest occurrence in each document; of equals the first."""
         found: dict[tuple[int, int], tuple[int, int]] = {}
         for doc, item, band in sorted(self.regions(data, offsets)):
             text, wanted = data[offsets[doc]:offsets[doc + 1]], self.texts[item]
-            first, last = band * BAND, (band + 1) * BAND + 2 * self.slack[item]
+            width = int(self.width[item])
+            first, last = band * width, (band + 1) * width + 2 * self.slack[item]
             if found.get((doc, item), (1, 0))[0] == 0:
                 continue
             near = LOWER[text[max(first, 0):last + len(wanted)]]
@@ -117,6 +159,7 @@ class ItemIndex:
                 found[doc, item] = min(found.get((doc, item), match), match)
         for (doc, item), (edits, end) in found.items():
             yield doc, item, edits, end
+        yield from self.short_matches(data, offsets)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
@@ -124,7 +167,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Each document that holds a benchmark item: doc_id, item_id, edits and end_byte of the closest occurrence.
 
     A-Z count as lower case. A repeated document or item has a row for each.
-    Null and short texts match nothing, as do empty tables. Items are handled in
+    An item under SHORTEST_EDITED bytes matches without edits only, as whole words.
+    Null and empty texts match nothing, as do empty tables. Items are handled in
     blocks of bounded size: a larger benchmark takes more passes, not more memory.
     """
     rows = read_columns(docs, doc_id=id_col, text=text_col)
@@ -145,8 +189,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 
 def item_indexes(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[Broadcast]:
-    """Indexes of the items that are long enough, each of a bounded block of them."""
-    items = read_columns(benchmark, item_id=id_col, item=text_col).where(F.octet_length("item") >= SHORTEST_ITEM)
+    """Indexes of all items but empty ones, each of a bounded block of them."""
+    items = read_columns(benchmark, item_id=id_col, item=text_col).where(F.octet_length("item") > 0)
     total = items.agg(F.coalesce(F.sum(F.octet_length("item")), F.lit(0))).first()[0]
     blocks = total // BLOCK_BYTES + 1
     for i in range(blocks if total else 0):

@@ -4,8 +4,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerline.llm import decontamination
 from ledgerline.llm.decontamination import benchmark_matches, drop_leaks
 from ledgerline.llm.language import identify_language, learn_dictionaries
 from ledgerline.llm.near_duplicates import in_blocks, keep_one_of_each_group, near_duplicates
@@ -113,6 +116,31 @@ def test_benchmark_items_are_found_with_a_few_edits(spark):
     assert benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_match_as_whole_words_and_long_ones_within_their_edits(spark):
+    draw = random.Random(5)
+    long = "".join(draw.choices("abcdfgh ijkl", k=6000))
+    strayed = "".join(c + ("#" if i % 40 == 39 else "") for i, c in enumerate(long))     # 149 insertions inside, of 300 allowed
+    broken = "".join("#" if i % 12 == 11 else c for i, c in enumerate(long))             # 500 changes
+    texts = ["What is Pi?", "so: WHAT IS PI? 3.14", "what is pi?no", "xwhat is pi?", "e", "(é) e", "é", "we", f"{long[:90]} {strayed} end", broken, None, ""]
+    docs = spark.createDataFrame([(i, t, 1, "x", "y") for i, t in enumerate(texts)], SCHEMA).coalesce(1)
+    items = spark.createDataFrame([(1, "what is pi?"), (2, "What is pi?"), (3, "E"), (4, long), (5, ""), (6, None)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in benchmark_matches(docs, items).collect()}
+    assert set(got) == {(i, k) for i in (0, 1, 2) for k in (1, 2)} | {(4, 3), (5, 3), (8, 4)}
+    assert got[8, 4].edits == 149 and got[1, 1].end_byte == 15
+
+
+def test_counting_shared_grams_in_parts_changes_nothing(monkeypatch):
+    draw = random.Random(7)
+    opening = "the same opening stands before each of these many items and "
+    items = [(opening + "".join(draw.choices("abcdefg ", k=60))).encode() for _ in range(50)]
+    texts = [items[3] + b" " + opening.encode() * 5, items[7][:-3] + b"xyz", opening.encode()]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    index = decontamination.ItemIndex(pa.array(range(50)), items)
+    whole = sorted(index.matches(data, offsets))
+    monkeypatch.setattr(decontamination, "COUNTED_AT_ONCE", 100)
+    assert sorted(index.matches(data, offsets)) == whole and {(d, i) for d, i, *_ in whole} == {(0, 3), (1, 7)}
+
+
 def test_personal_data_is_replaced_alike_everywhere(spark):
     # the people and numbers are made up for this test
     rows = [(1, "Write to jo.doe@mail.example or Mrs Jane Doe."), (2, "jo.doe@mail.example, 10.1.2.3"), (3, None), (4, "nothing here"), (4, "nothing here")]
