@@ -129,7 +129,13 @@ def first_documents(texts: np.ndarray, lengths: np.ndarray, owners: np.ndarray,
     return owner[starts]
 
 
-HEAD = np.dtype([("minimizer", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("bytes", "<i4")])
+#: A piece: where it begins in its document, and where its text stands among those sent along.
+HEAD = np.dtype([("minimizer", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("start", "<i4"), ("bytes", "<i4"), ("at", "<i4")])
+
+
+def contents(sums: np.ndarray, begin: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """A hash of each piece's text, from the prefix sums of all."""
+    return mixed((sums[begin + n_bytes] - sums[begin]) * powers(len(sums), INVERSE)[begin]) + n_bytes.astype(np.uint64)
 
 
 def removed_ranges(rows: DataFrame, length: int, total_bytes: int) -> DataFrame:
@@ -146,17 +152,23 @@ def removed_ranges(rows: DataFrame, length: int, total_bytes: int) -> DataFrame:
                 known = repeated.value[spot >> 3] >> (7 - (spot & 7)).astype(np.uint8) & 1 == 1
                 starts, counts, docs, minimizer = (x[known] for x in (starts, counts, docs, minimizer))
                 bucket = (minimizer % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                starts, counts, docs, bucket = (x[order] for x in (starts, counts, docs, bucket))
+                n_bytes = counts + length - 1
+                content = contents(prefix_sums(data), starts, n_bytes)
+                order = np.lexsort((content, bucket))
+                starts, n_bytes, docs, bucket, content = (x[order] for x in (starts, n_bytes, docs, bucket, content))
+                # a text that many documents share is sent once for all of this slice
+                new = np.concatenate(([True], (np.diff(bucket) != 0) | (np.diff(content) != 0)))[:len(bucket)]
+                ends = np.cumsum(np.where(new, n_bytes, 0))
+                kinds, begin = np.unique(bucket, return_index=True)
                 heads = np.zeros(len(starts), HEAD)
                 for name, value in (("minimizer", minimizer[order]), ("doc", ids[first + docs]), ("row", keys[first + docs]),
-                                    ("start", starts - offsets[docs]), ("bytes", counts + length - 1)):
+                                    ("start", starts - offsets[docs]), ("bytes", n_bytes),
+                                    ("at", ends - n_bytes - np.repeat((ends - n_bytes)[begin], np.diff(np.append(begin, len(bucket)))))):
                     heads[name] = value
-                kinds, begin = np.unique(bucket, return_index=True)
                 parts = [slice(a, b) for a, b in zip(begin, np.append(begin[1:], len(bucket)))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(kinds.astype(np.int32)), pa.array([heads[x].tobytes() for x in parts], pa.binary()),
-                     pa.array([data[ranges(starts[x], counts[x] + length - 1)].tobytes() for x in parts], pa.binary())], ["bucket", "heads", "texts"])
+                     pa.array([data[ranges(starts[x][new[x]], n_bytes[x][new[x]])].tobytes() for x in parts], pa.binary())], ["bucket", "heads", "texts"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One bucket after another, as rows come in their order."""
@@ -173,13 +185,13 @@ def removed_ranges(rows: DataFrame, length: int, total_bytes: int) -> DataFrame:
             yield from search_bucket(heads, texts)
 
     def search_bucket(heads: list[np.ndarray], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        sizes = np.array([len(x) for x in texts])
+        shift = np.repeat(np.cumsum(sizes) - sizes, [len(x) for x in heads])
         heads, text = np.concatenate(heads), np.concatenate(texts)
         texts.clear()
-        begin = np.cumsum(heads["bytes"], dtype=np.int64) - heads["bytes"]
-        sums = prefix_sums(text)
+        begin = shift + heads["at"]
         # equal pieces count once, with their smallest document
-        content = mixed((sums[begin + heads["bytes"]] - sums[begin]) * powers(len(text) + 1, INVERSE)[begin]) + heads["bytes"].astype(np.uint64)
-        del sums
+        content = contents(prefix_sums(text), begin, heads["bytes"])
         order = np.lexsort((heads["doc"], content, heads["minimizer"]))
         heads, begin, content = heads[order], begin[order], content[order]
         new_minimizer = np.concatenate(([True], np.diff(heads["minimizer"]) != 0))
