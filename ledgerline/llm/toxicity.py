@@ -106,19 +106,15 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, keys[place] == wanted
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """About so many labelled documents of each class, or all of it.
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every labelled document: toxic, counted (by the models, not kept for the curve) and text.
 
-    Columns: toxic, weight (documents it stands for), counted (by the models, not kept for the curve) and text.
     A document with conflicting labels is toxic; of equal ids one text is taken.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = known.groupBy("toxic").agg(F.count("*").alias("n"))
-    share = share.select("toxic", F.least(F.lit(1.0), F.lit(float(per_class)) / F.col("n")).alias("share"))
     order = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
-    chosen = known.join(F.broadcast(share), "toxic").withColumn("order", order).where(F.col("order") < F.col("share") * 1_000_003)
-    return (docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic", "share", "order").agg(F.min("text").alias("text"))
-            .select("toxic", F.greatest(1 / F.col("share"), F.lit(1.0)).alias("weight"), (F.col("order") % 4 != 0).alias("counted"), "text"))
+    return (docs.join(known, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+            .select("toxic", (order % 4 != 0).alias("counted"), "text"))
 
 
 def _words_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,18 +144,19 @@ def _strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (*hashes, *counts)], ["string", "context", "short", "short_context", "n0", "n1"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> ToxicityModel:
-    """Fit on a bounded sample of about per_class labelled documents of either class.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on all labelled documents: three quarters are counted by the models, the others fit the curve.
 
     docs has doc_id and text, labels has doc_id and toxic (0 or 1). Without
-    documents of both classes every text gets the share of toxic labels.
+    documents of both classes every text gets the share of toxic labels. The
+    model grows with the vocabulary, not with the number of documents.
     """
     spark = docs.sparkSession
     path = shared_path(spark, "toxicity")
-    labelled_sample(docs.select("doc_id", "text"), labels, per_class).write.parquet(path)
-    sample = spark.read.parquet(path)
+    labelled_documents(docs.select("doc_id", "text"), labels).write.parquet(path)
+    known = spark.read.parquet(path)
     # a word counts once for every different one before it, so that a copied passage counts once
-    words = (sample.where("counted").select("toxic", "text").mapInArrow(_words_after, "toxic int, before long, word binary").distinct()
+    words = (known.where("counted").select("toxic", "text").mapInArrow(_words_after, "toxic int, before long, word binary").distinct()
              .groupBy("word").agg(F.count_if(F.expr("toxic = 0")).alias("n0"), F.count_if(F.expr("toxic = 1")).alias("n1")))
     kind = ", ".join(f"{c} long" for c in ("string", "context", "short", "short_context", "n0", "n1"))
     found = words.mapInArrow(_strings_of, kind).groupBy("string").agg(*(F.min(c).alias(c) for c in ("context", "short", "short_context")),
@@ -175,16 +172,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5000) -> T
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), batch.column("weight"), *map(pa.array, model.features(batch.column("text")).T.copy())],
-                                             ["toxic", "weight", "passage", "whole"])
-
-    held = (sample.where("not counted").select("toxic", "weight", "text")
-            .mapInArrow(described, "toxic int, weight double, passage double, whole double").toArrow())
-    toxic, weight = held["toxic"].to_numpy(), held["weight"].to_numpy()
-    if len(set(toxic)) == 2:
-        model.curve = logistic_fit(np.column_stack((held["passage"], held["whole"])), toxic, weight)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), *map(pa.array, model.features(batch.column("text")).T.copy())],
+                                             ["toxic", "passage", "whole"])
+
+    path = shared_path(spark, "toxicity-curve")
+    known.where("not counted").select("toxic", "text").mapInArrow(described, "toxic int, passage double, whole double").write.parquet(path)
+    held = spark.read.parquet(path)
+    if held.select("toxic").distinct().count() == 2:
+        model.curve = fit_curve(held, ["passage", "whole"], "toxic")
     else:
-        rate = sample.agg(F.sum(F.col("toxic") * F.col("weight")) / F.sum("weight")).first()[0] or 0.0
+        rate = known.agg(F.avg("toxic")).first()[0] or 0.0
         rate = min(max(rate, 1e-6), 1 - 1e-6)
         model.curve = np.array([np.log(rate / (1 - rate)), 0, 0])
     return model
@@ -218,6 +215,24 @@ def logistic_fit(features: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     return curve
 
 
+def fit_curve(rows: DataFrame, features: list[str], label: str, rounds: int = 30) -> np.ndarray:
+    """As logistic_fit, with equal weights and over any number of rows: in each round Spark sums over all of them."""
+    x = [F.lit(1.0), *map(F.col, features)]
+    n, curve = len(x), np.zeros(len(x))
+    pull = np.diag([1e-6] + [0.01] * (n - 1))
+    for _ in range(rounds):
+        z = sum((F.lit(float(c)) * v for c, v in zip(curve, x)), F.lit(0.0))
+        chance = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))))
+        at = rows.select(*(v.alias(f"x{i}") for i, v in enumerate(x)), (F.col(label) - chance).alias("left"), (chance * (1 - chance)).alias("spread"))
+        sums = at.agg(*(F.sum(F.col("left") * F.col(f"x{i}")) for i in range(n)),
+                      *(F.sum(F.col("spread") * F.col(f"x{i}") * F.col(f"x{j}")) for i in range(n) for j in range(n))).first()
+        step = np.linalg.solve(np.reshape(sums[n:], (n, n)) + pull, np.array(sums[:n]) - pull @ curve)
+        curve += np.clip(step, -5, 5)
+        if np.abs(step).max() < 1e-9:
+            break
+    return curve
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.7) -> DataFrame:
     """One row per document: doc_id, score (0 to 1) and predicted (1 from the threshold on). Null texts are scored like empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

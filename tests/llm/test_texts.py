@@ -14,7 +14,7 @@ from ledgerline.llm.language import identify_language, learn_dictionaries
 from ledgerline.llm.near_duplicates import in_blocks, keep_one_of_each_group, near_duplicates
 from ledgerline.llm.personal import replace_personal_data
 from ledgerline.llm.repeated_passages import remove_repeated_passages
-from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
+from ledgerline.llm.toxicity import fit_curve, fit_toxicity, labelled_documents, logistic_fit, score_toxicity
 
 # the extra columns have names that operators use themselves
 SCHEMA = "doc_id long, text string, n long, node string, score string"
@@ -189,3 +189,17 @@ def test_languages_and_toxicity_are_told_apart_on_unseen_texts(spark):
     found = {r.doc_id: r for r in score_toxicity(docs, fit_toxicity(docs, known.select("doc_id", "toxic"))).collect()}
     assert all(0 <= r.score <= 1 for r in found.values()) and len(found) == 602
     assert sum(found[i].predicted == toxic for i, _, _, toxic in rows[400:]) >= 196
+
+
+def test_toxicity_learns_from_every_label(spark):
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('word ', id) as text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 50 = 0) as toxic")
+    known = labelled_documents(docs, labels)
+    assert {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()} == {0: 11_760, 1: 240}
+
+
+def test_curve_over_rows_equals_curve_in_memory(spark):
+    rows = [(i % 7 / 3, i % 5 / 2, int(i % 7 + i % 3 > 4)) for i in range(200)]
+    found = fit_curve(spark.createDataFrame(rows, "a double, b double, y int"), ["a", "b"], "y")
+    data = np.array(rows)
+    assert np.allclose(found, logistic_fit(data[:, :2], data[:, 2], np.ones(200)), atol=1e-6)
