@@ -29,6 +29,8 @@ GRAM = 16
 #: The filter of repeated minimizers has so many bits at any size of input.
 FILTER_BITS = 27
 SLICE_BYTES = 1 << 19
+#: Text whose pieces are sent together, so that a bucket gets few large rows and not one from every slice.
+SEND_BYTES = 1 << 23
 #: Different pieces sorted in one suffix array, in bytes.
 ARRAY_BYTES = 1 << 19
 #: Text for which a bucket is planned, and number of buckets that a task works on one after another.
@@ -138,37 +140,51 @@ def contents(sums: np.ndarray, begin: np.ndarray, n_bytes: np.ndarray) -> np.nda
     return mixed((sums[begin + n_bytes] - sums[begin]) * powers(len(sums), INVERSE)[begin]) + n_bytes.astype(np.uint64)
 
 
+def by_bucket(data: np.ndarray, heads: np.ndarray, content: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket with its pieces' heads and texts; a text that many documents share is in it once."""
+    bucket = (heads["minimizer"] % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((content, bucket))
+    heads, bucket, content = heads[order], bucket[order], content[order]
+    new = np.concatenate(([True], (np.diff(bucket) != 0) | (np.diff(content) != 0)))
+    starts, n_bytes = heads["at"].astype(np.int64), heads["bytes"].astype(np.int64)
+    place = np.cumsum(np.where(new, n_bytes, 0)) - n_bytes
+    kinds, begin = np.unique(bucket, return_index=True)
+    end = np.append(begin[1:], len(bucket))
+    heads["at"] = place - np.repeat(place[begin], end - begin)
+    for some in np.array_split(np.arange(len(kinds)), 8):
+        parts = [slice(a, b) for a, b in zip(begin[some], end[some])]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(kinds[some].astype(np.int32)), pa.array([heads[x].tobytes() for x in parts], pa.binary()),
+             pa.array([data[ranges(starts[x][new[x]], n_bytes[x][new[x]])].tobytes() for x in parts], pa.binary())], ["bucket", "heads", "texts"])
+
+
 def removed_ranges(rows: DataFrame, length: int, total_bytes: int) -> DataFrame:
     """(row, starts, ends): byte ranges that earlier documents have, perhaps overlapping, from rows (doc, row, text)."""
     repeated = repeated_minimizers(rows, length, total_bytes)
     buckets = total_bytes // BUCKET_BYTES + rows.sparkSession.sparkContext.defaultParallelism
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             ids, keys = batch.column("doc").to_numpy(), batch.column("row").to_numpy()
             for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 starts, counts, docs, minimizer = pieces(data, offsets, length)
                 spot = (minimizer >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 known = repeated.value[spot >> 3] >> (7 - (spot & 7)).astype(np.uint8) & 1 == 1
+                if not known.any():
+                    continue
                 starts, counts, docs, minimizer = (x[known] for x in (starts, counts, docs, minimizer))
-                bucket = (minimizer % np.uint64(buckets)).astype(np.int64)
-                n_bytes = counts + length - 1
-                content = contents(prefix_sums(data), starts, n_bytes)
-                order = np.lexsort((content, bucket))
-                starts, n_bytes, docs, bucket, content = (x[order] for x in (starts, n_bytes, docs, bucket, content))
-                # a text that many documents share is sent once for all of this slice
-                new = np.concatenate(([True], (np.diff(bucket) != 0) | (np.diff(content) != 0)))[:len(bucket)]
-                ends = np.cumsum(np.where(new, n_bytes, 0))
-                kinds, begin = np.unique(bucket, return_index=True)
                 heads = np.zeros(len(starts), HEAD)
-                for name, value in (("minimizer", minimizer[order]), ("doc", ids[first + docs]), ("row", keys[first + docs]),
-                                    ("start", starts - offsets[docs]), ("bytes", n_bytes),
-                                    ("at", ends - n_bytes - np.repeat((ends - n_bytes)[begin], np.diff(np.append(begin, len(bucket)))))):
+                for name, value in (("minimizer", minimizer), ("doc", ids[first + docs]), ("row", keys[first + docs]),
+                                    ("start", starts - offsets[docs]), ("bytes", counts + length - 1), ("at", size + starts)):
                     heads[name] = value
-                parts = [slice(a, b) for a, b in zip(begin, np.append(begin[1:], len(bucket)))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(kinds.astype(np.int32)), pa.array([heads[x].tobytes() for x in parts], pa.binary()),
-                     pa.array([data[ranges(starts[x][new[x]], n_bytes[x][new[x]])].tobytes() for x in parts], pa.binary())], ["bucket", "heads", "texts"])
+                held.append((data.copy(), heads, contents(prefix_sums(data), starts, counts + length - 1)))
+                size += len(data)
+                if size >= SEND_BYTES:
+                    yield from by_bucket(*map(np.concatenate, zip(*held)), buckets)
+                    held, size = [], 0
+        if held:
+            yield from by_bucket(*map(np.concatenate, zip(*held)), buckets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One bucket after another, as rows come in their order."""

@@ -13,7 +13,7 @@ from ledgerline.llm.decontamination import benchmark_matches, drop_leaks
 from ledgerline.llm.language import identify_language, learn_dictionaries
 from ledgerline.llm.near_duplicates import in_blocks, keep_one_of_each_group, near_duplicates
 from ledgerline.llm.personal import replace_personal_data
-from ledgerline.llm.repeated_passages import remove_repeated_passages
+from ledgerline.llm.repeated_passages import HEAD, by_bucket, remove_repeated_passages
 from ledgerline.llm.toxicity import fit_curve, fit_toxicity, labelled_documents, logistic_fit, score_toxicity
 
 # the extra columns have names that operators use themselves
@@ -106,6 +106,15 @@ def test_repeated_passages(docs, texts):
         assert got[i].n_spans == len([x for x in bytes(gone).split(b"\0") if x])
 
 
+def test_pieces_go_out_in_one_row_a_bucket():
+    data = np.frombuffer(b"same-text|other|same-text", np.uint8)
+    heads = np.zeros(3, HEAD)
+    heads["minimizer"], heads["doc"], heads["bytes"], heads["at"] = (4, 5, 4), (1, 2, 3), (9, 5, 9), (0, 10, 16)
+    rows = [r for batch in by_bucket(data, heads, np.array([7, 8, 7], np.uint64), 2) for r in batch.to_pylist()]
+    assert [(r["bucket"], r["texts"]) for r in rows] == [(0, b"same-text"), (1, b"other")]
+    assert [np.frombuffer(r["heads"], HEAD)[["doc", "at"]].tolist() for r in rows] == [[(1, 0), (3, 0)], [(2, 0)]]
+
+
 def test_benchmark_items_are_found_with_a_few_edits(spark):
     item = "Which of these rivers flows through the largest number of countries on its way?"
     rows = [(1, f"see {item} indeed"), (2, "x" + item.upper().replace("RIVERS", "RIVRES")), (3, "Which of these rivers flows north?"), (4, None), (5, "")]
