@@ -111,7 +111,7 @@ def run_import(spark: SparkSession, drop: Drop, state: FactTables, shops: DataFr
     paths: dict[str, str] = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/{name}")
         paths[name] = f"{root}/{name}"
         return spark.read.parquet(paths[name])
 

@@ -57,8 +57,12 @@ def match_items(lines: DataFrame, items: DataFrame) -> DataFrame:
             .drop("_by_hash", "_by_key", "_lk_order", "_lk_sku", "_ik_order", "_ik_sku"))
 
 
+def is_temu_sale() -> Column:
+    return (F.col("platform") == TEMU) & (F.col("order_type") == SALE)
+
+
 def temu_sale_lines(stored: DataFrame) -> DataFrame:
-    return stored.where((F.col("platform") == TEMU) & (F.col("order_type") == SALE))
+    return stored.where(is_temu_sale())
 
 
 LINE_COLUMNS = ["row_id", "ref_no", "platform_sku", "platform", "order_type", *[c for c in REPRICE_COLUMNS
@@ -171,13 +175,14 @@ def preview_reprice_changes_from_tables(spark: SparkSession, root: str) -> DataF
 
 
 def apply_reprice(stored: DataFrame, repriced: DataFrame) -> DataFrame:
-    """The shipment table with only the changed Temu lines updated."""
+    """The shipment table with only the changed Temu sale lines updated; all other lines stay out of the join."""
     upd = repriced.where("changed").select("line_hash", *REPRICE_COLUMNS)
     keep = [c for c in REPRICE_COLUMNS if c in stored.columns]
     u = upd.select("line_hash", *[F.col(c).alias("_u_" + c) for c in keep], F.lit(True).alias("_u"))
-    j = stored.join(u, "line_hash", "left")
-    return j.select(*[F.when(F.col("_u"), F.col("_u_" + c)).otherwise(F.col(c)).alias(c) if c in keep
-                      else F.col(c) for c in stored.columns])
+    j = temu_sale_lines(stored).join(u, "line_hash", "left")
+    lines = j.select(*[F.when(F.col("_u"), F.col("_u_" + c)).otherwise(F.col(c)).alias(c) if c in keep
+                       else F.col(c) for c in stored.columns])
+    return lines.unionByName(stored.where(~F.coalesce(is_temu_sale(), F.lit(False))))
 
 
 # ---------------------------------------------------------------- price overrides on profit

@@ -9,6 +9,8 @@ from ledgerline.functions.fingerprint import hash_timestamp
 from ledgerline.operators.merge import merge_insert_new, merge_upsert
 from ledgerline.plans.refunds import ingest_refunds
 from ledgerline.plans.reports import refund_rate_by_sku
+from ledgerline.plans.shipments import RESEND, SALE, TEMU
+from ledgerline.plans.temu import REPRICE_COLUMNS, apply_reprice
 
 REFUND = ("report_hash string, file_name string, row_no int, row_id long, platform string, platform_site string, shop_name_en string, "
           "warehouse_name string, refund_orig_order_no string, refund_orig_ref_no string, rma_product_sku string, "
@@ -57,3 +59,15 @@ def test_unshipped_lines_have_no_refund_rate(spark):
     refunds = spark.createDataFrame([("K1", Decimal(1), datetime(2026, 1, 9))], "rma_product_sku string, rma_product_qty decimal(18,6), rma_created_at timestamp_ntz")
     rows = refund_rate_by_sku(profit, refunds).select(F.col("shipped_qty"), F.col("refund_rate")).collect()
     assert [tuple(r) for r in rows] == [(4, 0.25)]
+
+
+def test_repricing_joins_temu_sales_alone(spark):
+    kinds = [(TEMU, SALE), (TEMU, SALE), (TEMU, RESEND), (TEMU, None), ("amazon", SALE), (None, None)]
+    stored = spark.createDataFrame([(f"h{i}", *kind, Decimal(1)) for i, kind in enumerate(kinds)],
+                                   "line_hash string, platform string, order_type string, order_total_pay decimal(18,6)")
+    new = stored.where("platform = 'semitemu' and order_type is not null")
+    new = new.select("line_hash", (F.col("line_hash") != "h1").alias("changed"), *[F.lit(Decimal(2)).cast("decimal(18,6)").alias(c) for c in REPRICE_COLUMNS])
+    out = apply_reprice(stored, new.where("line_hash < 'h2'"))
+    assert {r.line_hash: int(r.order_total_pay) for r in out.collect()} == {"h0": 2, "h1": 1, "h2": 1, "h3": 1, "h4": 1, "h5": 1}
+    # the other lines are added after the join, not sent through it
+    assert out._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
