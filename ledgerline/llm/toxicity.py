@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import INVERSE, NO_LETTER, mixed, powers, prefix_sums, ranges, read_columns, text_slices, word_spans
+from ledgerline.llm.arrowtext import INVERSE, LOWER_VALUES, NO_LETTER, mixed, powers, prefix_sums, ranges, read_columns, text_slices, word_spans
 from ledgerline.llm.language import is_held_out
 from ledgerline.session import shared_path
 from ledgerline.sources.tables import read_table
@@ -118,19 +118,20 @@ def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _words_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(toxic, before, word): every word and a hash of the one before it, 0 at the beginning."""
+    """(after, word): every word, and 48 bits of a hash of the one before it (0 at the beginning) with toxic as the last bit; equal rows of a slice once."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for first, data, offsets in text_slices(batch.column("text")):
             starts, ends, at = word_spans(data, offsets, NO_LETTER)
-            text, places = spelled(data, starts, ends)
-            sums = prefix_sums(text)
-            words = mixed((sums[places[1:]] - sums[places[:-1]]) * powers(len(text) + 1, INVERSE)[places[:-1]]).view(np.int64)
-            before = np.concatenate((np.zeros(1, np.int64), words[:-1]))[:len(words)]
-            before[at[:-1][np.diff(at) > 0]] = 0
-            spelling = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(text)])
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(toxic[first:first + len(at) - 1], np.diff(at)).astype(np.int32)), pa.array(before),
-                                              spelling.cast(pa.binary())], ["toxic", "before", "word"])
+            sums = prefix_sums(data, LOWER_VALUES)
+            words = mixed((sums[ends] - sums[starts]) * powers(len(data) + 1, INVERSE)[starts])
+            after = np.concatenate((np.zeros(1, np.uint64), words[:-1] >> np.uint64(16) << np.uint64(1)))[:len(words)]
+            after[at[:-1][np.diff(at) > 0]] = 0
+            after += np.repeat(toxic[first:first + len(at) - 1] == 1, np.diff(at))
+            _, once = np.unique(mixed(words + mixed(after)), return_index=True)
+            text, places = spelled(data, starts[once], ends[once])
+            spelling = pa.Array.from_buffers(pa.large_binary(), len(once), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(text)])
+            yield pa.RecordBatch.from_arrays([pa.array(after[once].view(np.int64)), spelling.cast(pa.binary())], ["after", "word"])
 
 
 def _strings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +156,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     path = shared_path(spark, "toxicity")
     labelled_documents(docs.select("doc_id", "text"), labels).write.parquet(path)
     known = spark.read.parquet(path)
-    # a word counts once for every different one before it, so that a copied passage counts once
-    words = (known.where("counted").select("toxic", "text").mapInArrow(_words_after, "toxic int, before long, word binary").distinct()
-             .groupBy("word").agg(F.count_if(F.expr("toxic = 0")).alias("n0"), F.count_if(F.expr("toxic = 1")).alias("n1")))
+    # a word counts once for every different one before it, so that a copied passage counts once; few pairs repeat within a task, so that
+    # they are dealt out before equal ones are dropped, which takes less memory than looking for them twice
+    words = (known.where("counted").select("toxic", "text").mapInArrow(_words_after, "after long, word binary").repartition("after", "word").distinct()
+             .groupBy("word").agg(*(F.count_if(F.col("after").bitwiseAND(1) == i).alias(f"n{i}") for i in (0, 1))))
     kind = ", ".join(f"{c} long" for c in ("string", "context", "short", "short_context", "n0", "n1"))
     found = words.mapInArrow(_strings_of, kind).groupBy("string").agg(*(F.min(c).alias(c) for c in ("context", "short", "short_context")),
                                                                       F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
@@ -247,14 +249,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
-    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+    """The documents that score below the threshold, with all their columns; only texts go to Python, and only scores come back."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(shared.value.score(batch.column(place)) < threshold))
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
-    return docs.mapInArrow(kept, docs.schema)
+    return docs.where(F.arrow_udf(scored, "double")(docs[text_col]) < threshold)
 
 
 def fit_on_labels(spark: SparkSession, docs: DataFrame, root: str) -> ToxicityModel:

@@ -14,7 +14,7 @@ from ledgerline.llm.language import identify_language, learn_dictionaries
 from ledgerline.llm.near_duplicates import in_blocks, keep_one_of_each_group, near_duplicates
 from ledgerline.llm.personal import replace_personal_data
 from ledgerline.llm.repeated_passages import HEAD, by_bucket, remove_repeated_passages
-from ledgerline.llm.toxicity import fit_curve, fit_toxicity, labelled_documents, logistic_fit, score_toxicity
+from ledgerline.llm.toxicity import _words_after, drop_toxic, fit_curve, fit_toxicity, labelled_documents, logistic_fit, score_toxicity
 
 # the extra columns have names that operators use themselves
 SCHEMA = "doc_id long, text string, n long, node string, score string"
@@ -207,6 +207,26 @@ def test_toxicity_learns_from_every_label(spark):
     assert {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()} == {0: 11_760, 1: 240}
 
 
+def test_copied_passages_send_each_pair_of_words_once():
+    batch = pa.RecordBatch.from_pydict({"toxic": [0, 1, 0, 0], "text": ["red green " * 500, "Green red", "Red GREEN, red", None]})
+    found = [(x["after"] & 1, x["word"]) for out in _words_after(iter([batch])) for x in out.to_pylist()]
+    # by class: a word at the beginning, and after each different word
+    assert sorted(found) == [(0, b" green "), (0, b" red "), (0, b" red "), (1, b" green "), (1, b" red ")]
+
+
+def test_documents_below_the_toxic_threshold_keep_all_columns(spark):
+    # invented words stand for insults
+    names = ["".join("abcdefghij"[int(x)] for x in str(i)) for i in range(300)]
+    rows = [(i, f"{name} {'green' if i % 3 else 'zworgo'}", [i], None) for i, name in enumerate(names)]
+    docs = spark.createDataFrame([*rows, (300, None, None, "x")], "doc_id long, text string, tags array<long>, score string").cache()
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0 and text is not null) as toxic"))
+    kept = {r.doc_id for r in score_toxicity(docs, model).where("predicted = 0").collect()}
+    assert 0 < len(kept) < 301
+    found = drop_toxic(docs, model)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()  # whole documents don't pass through Python
+    assert found.columns == docs.columns and sorted(found.collect()) == sorted(docs.where(docs.doc_id.isin(kept)).collect())
+
+
 def test_curve_over_rows_equals_curve_in_memory(spark):
     rows = [(i % 7 / 3, i % 5 / 2, int(i % 7 + i % 3 > 4)) for i in range(200)]
     found = fit_curve(spark.createDataFrame(rows, "a double, b double, y int"), ["a", "b"], "y")
