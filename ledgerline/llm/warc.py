@@ -137,6 +137,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     their own with a null response. Of several requests or metadata records
     the one with the smallest record id is kept; n_records counts them all.
     """
+    # stored, as every join below reads them, and would otherwise parse all archives again
+    spark, path = records.sparkSession, shared_path(records.sparkSession, "records")
+    records.write.option("compression", "zstd").parquet(path)
+    records = spark.read.schema(records.schema).parquet(path)
     answers = F.col("record_type").isin("response", "revisit", "resource")
     named = F.explode(F.array_distinct(F.concat(F.array("record_id"), F.coalesce("concurrent_to", F.array().cast("array<string>")))))
     known = records.where(answers).select(F.col("record_id").alias("capture_id"), named.alias("name"))

@@ -42,6 +42,20 @@ def test_links_in_either_direction_and_lone_records(spark):
     assert warc.assemble_captures(frame.limit(0)).count() == 0
 
 
+def test_archives_are_parsed_once(spark, tmp_path):
+    warc.write_captures(spark.createDataFrame([(1, "u", "a"), (2, "u", "b")], "page_id long, url string, html string"), str(tmp_path / "w"))
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    records = warc.read_records(spark, str(tmp_path / "w"))
+    got = warc.assemble_captures(records.mapInArrow(counted, records.schema)).collect()
+    assert len(got) == 2 and parsed.value == 6
+
+
 def test_a_broken_archive_is_an_error():
     with pytest.raises(ValueError):
         list(warc.parse_records(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 50\r\n\r\nshort"))
